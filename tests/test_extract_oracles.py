@@ -1,0 +1,23 @@
+"""The clinical extracts agree with their reference SQL on the clean and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, dataset, duck_rows
+from ehr_harmonize.jobs import extracts
+from ehr_harmonize.plans.sql import load_sql
+
+QUERIES = [
+    "cohort_members", "array_cohort_members", "person_extract", "gp_clinical_extract",
+    "hesin_episodes", "hesin_diag_cancer", "hesin_diag_non_cancer", "hesin_diag_all_codes",
+    "hesin_oper", "death_extract",
+]
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_sql(spark, name, data):
+    root = dataset(data)
+    df = getattr(extracts, name)(spark, root)
+    assert_same_rows(df, duck_rows(root, load_sql(name)))
