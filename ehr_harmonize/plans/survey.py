@@ -159,11 +159,11 @@ def illness_entries(coded: DataFrame) -> DataFrame:
 
 def cancer_entries(coded: DataFrame, cancer_codes: DataFrame,
                    first_dates: DataFrame) -> DataFrame:
-    """Cancer entries as ICD-10 codes: (eid, k, icd10, date).
+    """Cancer entries as ICD-10 codes: (eid, k, icd10, date, value).
 
     Values mentioning cancer are numbered 1..m in slot order. ``icd10`` is the code of the first
     cancer-list line for the value (NULL on a miss, entry kept); ``date`` is the respondent's first
-    survey date when the code starts with C, else NULL.
+    survey date when the code starts with C, else NULL. ``value`` is the coded answer.
     """
     cancers = coded.filter(is_cancer_value())
     ranked = rank_within(cancers, ["eid"], "survey_date", order=[F.col("slot").asc()],
@@ -174,7 +174,7 @@ def cancer_entries(coded: DataFrame, cancer_codes: DataFrame,
     return dated.select(
         "eid", "k", "icd10",
         F.when(F.coalesce(F.col("icd10").startswith("C"), F.lit(False)), F.col("first_date"))
-        .alias("date"))
+        .alias("date"), "value")
 
 
 class SurveyTables:
