@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 NA = "NA"
 
@@ -55,10 +55,19 @@ def read_lookup(spark: SparkSession, path: str, names: list[str], sep: str = "\t
     position of each data row in its file. Multi-line parsing reads each file whole, in one task
     and in file order, so row ids taken right after the scan follow the file; lookups are small.
     """
-    fields = [StructField(n, "string") for n in names]
+    fields = [StructField(n, StringType()) for n in names]
     schema = StructType(fields)
     df = _reader(spark, schema, sep).csv(path)
     df = df.select("*", F.col("_metadata.file_path").alias("_file"),
                    F.monotonically_increasing_id().alias("_line"))
     pos = F.row_number().over(Window.partitionBy("_file").orderBy("_line")).cast(LongType())
     return df.select(pos.alias(position), *names)
+
+
+def merge_shards(spark: SparkSession, folder: str, pattern: str, schema: StructType,
+                 out: str) -> DataFrame:
+    """Consolidate the CSV shards in ``folder`` matching ``pattern`` into one CSV table at
+    ``out`` and return it as read back. Other files in the folder are ignored."""
+    from ehr_harmonize.sources.sinks import write_csv
+    write_csv(read_shards(spark, folder, pattern, schema), out)
+    return read_csv(spark, out, schema)

@@ -14,10 +14,11 @@ from ehr_harmonize.sources.files import NA
 ROW_NUMBER_HEADER = ""
 
 
-def _writer(df: DataFrame, mode: str = "overwrite"):
+def _writer(df: DataFrame, mode: str = "overwrite", sep: str = ","):
     # The CSV writer trims spaces by default; both trims are turned off so text survives exactly.
     return (df.write.mode(mode)
             .option("header", True)
+            .option("sep", sep)
             .option("nullValue", NA)
             .option("quote", '"')
             .option("escape", '"')
@@ -27,7 +28,7 @@ def _writer(df: DataFrame, mode: str = "overwrite"):
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] | None = None,
               single_file: bool = False, mode: str = "overwrite",
-              compression: str | None = None) -> str:
+              compression: str | None = None, sep: str = ",") -> str:
     """Write headed CSV, NULL as ``NA``. ``order_by`` sorts across files (range-partitioned);
     ``single_file`` writes one file, which funnels the rows through one task - for small
     extracts only."""
@@ -36,7 +37,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] | None
         out = out.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    w = _writer(out, mode)
+    w = _writer(out, mode, sep)
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
