@@ -29,7 +29,10 @@ from ehr_harmonize.functions.scalar import (
 )
 from ehr_harmonize.operators.lookups import first_by_position
 from ehr_harmonize.operators.ranking import rank_within
-from ehr_harmonize.operators.reshape import max_width, spread_by_index
+from ehr_harmonize.operators.reshape import (
+    array_fields, collect_by_index, max_width, width_guard,
+)
+from ehr_harmonize.session import ensure_checkpoint_dir
 
 HEALTH_HISTORY = "Personal and Family Health History"
 CANCER_WORD = "cancer"
@@ -198,8 +201,32 @@ class SurveyTables:
 
 def coded_fields(coded: DataFrame, width: int | None = None) -> DataFrame:
     """Coded answers spread to ``eid, 20002-0.1 .. 20002-0.W`` by slot (no removal)."""
-    width = width or max_width(coded, "slot")
-    return spread_by_index(coded, "eid", "slot", {"value": fld.ILLNESS_CODE}, width)
+    grouped = collect_by_index(coded, "eid", "slot", ["value"], "answers")
+    grouped = checkpoint_if(grouped, width is None)
+    width = width or max_width(grouped.select(F.size("answers").alias("n")), "n")
+    return grouped.selectExpr(width_guard("eid", "answers", width),
+                              *array_fields("answers", "value", fld.ILLNESS_CODE, width))
+
+
+def checkpoint_if(df: DataFrame, needed: bool) -> DataFrame:
+    """Materialise ``df`` once when its widths must be measured before it is spread, so the
+    pipeline behind it is not run twice."""
+    if not needed:
+        return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def respondent_blocks(tables: SurveyTables) -> DataFrame:
+    """One row per respondent: first date, answer count, and the illness and cancer entries as
+    k-ordered arrays. Three aggregations by eid, joined without a further shuffle."""
+    base = tables.answers.groupBy("eid").agg(
+        F.when(F.count(F.lit(1)) > F.count("survey_datetime"), F.lit(None).cast("date"))
+        .otherwise(F.min("survey_date")).alias("first_date"),
+        F.count(F.lit(1)).alias("n_answers"))
+    illness = collect_by_index(tables.illness, "eid", "k", ["code", "date"], "illness")
+    cancer = collect_by_index(tables.cancer, "eid", "k", ["icd10", "date"], "cancer")
+    return base.join(illness, "eid", "left").join(cancer, "eid", "left")
 
 
 def min_data(tables: SurveyTables, width: int | None = None,
@@ -209,20 +236,22 @@ def min_data(tables: SurveyTables, width: int | None = None,
     ``eid, 53-0.0, 20002-0.1..W, 20008-0.1..W, 40005-0.1..C, 40006-0.1..C``.
 
     W is the largest number of answers of any respondent (the width before removal) and C the
-    largest number of cancer entries; both are discovered with one aggregation when not given.
-    Respondents without illnesses or cancers keep NULL cells.
+    largest number of cancer entries (at least 1). When not given they are measured on the
+    per-respondent blocks, which are checkpointed first so the pipeline runs once. Respondents
+    without illnesses or cancers keep NULL cells.
     """
-    width = width or max_width(tables.slotted, "slot")
-    cancer_width = cancer_width or max_width(tables.cancer, "k")
-    illness = spread_by_index(tables.illness, "eid", "k",
-                              {"code": fld.ILLNESS_CODE, "date": fld.ILLNESS_DATE}, width)
-    cancer = spread_by_index(tables.cancer, "eid", "k",
-                             {"date": fld.CANCER_DATE, "icd10": fld.CANCER_CODE}, cancer_width)
-    base = tables.first_dates.select("eid", F.col("first_date").alias(fld.FIRST_SURVEY_DATE))
-    wide = base.join(illness, "eid", "left").join(cancer, "eid", "left")
-    return fld.select_fields(wide, "eid", fld.FIRST_SURVEY_DATE.split("-")[0],
-                             fld.ILLNESS_CODE, fld.ILLNESS_DATE, fld.CANCER_DATE,
-                             fld.CANCER_CODE)
+    blocks = checkpoint_if(respondent_blocks(tables), width is None or cancer_width is None)
+    if width is None or cancer_width is None:
+        w, c = blocks.agg(F.max("n_answers"), F.max(F.size("cancer"))).first()
+        width = width or max(1, int(w or 0))
+        cancer_width = cancer_width or max(1, int(c or 0))
+    return blocks.selectExpr(
+        width_guard("eid", "illness", width),
+        f"first_date AS `{fld.FIRST_SURVEY_DATE}`",
+        *array_fields("illness", "code", fld.ILLNESS_CODE, width),
+        *array_fields("illness", "date", fld.ILLNESS_DATE, width),
+        *array_fields("cancer", "date", fld.CANCER_DATE, cancer_width),
+        *array_fields("cancer", "icd10", fld.CANCER_CODE, cancer_width))
 
 
 def min_data_with_person(wide: DataFrame, person: DataFrame) -> DataFrame:
