@@ -179,3 +179,12 @@ def extract_tables(cdm, members, array_members) -> dict[str, DataFrame]:
         "hesin_oper": clinical.hesin_oper(cdm, members),
         "death_extract": clinical.death_table(cdm, array_members),
     }
+
+
+def cohort_data_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort member: how many rows each extracted table and the survey hold."""
+    from ehr_harmonize.plans.cohort import array_cohort
+    cdm, members = open_dataset(spark, root)
+    tables = extract_tables(cdm, members, array_cohort(cdm, members))
+    answers = survey.current_conditions(cdm["ds_survey"])
+    return reports.cohort_data_coverage(members, tables, answers)

@@ -262,3 +262,27 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 def preview(df: DataFrame, keys: list[str], n: int = 6) -> DataFrame:
     """The first ``n`` rows in ``keys`` order (a distributed top-k)."""
     return df.orderBy(*keys).limit(n)
+
+
+def cohort_data_coverage(members: DataFrame, tables: Mapping[str, DataFrame],
+                         answers: DataFrame) -> DataFrame:
+    """Per cohort member: rows in each extracted table and current-condition answers.
+
+    Each table is counted per person first (a partial aggregation), then the counts are joined
+    onto the cohort, so no event row is joined.
+    """
+    counts = {
+        "n_gp": (tables["gp_clinical_extract"], "eid"),
+        "n_episodes": (tables["hesin_episodes"], "eid"),
+        "n_cancer_diagnoses": (tables["hesin_diag_cancer"], "eid"),
+        "n_other_diagnoses": (tables["hesin_diag_non_cancer"], "eid"),
+        "n_operations": (tables["hesin_oper"], "eid"),
+        "n_deaths": (tables["death_extract"], "eid"),
+        "n_answers": (answers, "eid"),
+    }
+    out = members.select("person_id")
+    for name, (df, key) in counts.items():
+        per_person = df.groupBy(F.col(key).alias("person_id")).agg(_n(name))
+        out = out.join(per_person, "person_id", "left")
+    return out.select("person_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                     for c in counts])
