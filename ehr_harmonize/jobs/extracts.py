@@ -2,7 +2,9 @@
 
 Each job takes ``(spark, root)``, where ``root`` holds one Parquet dataset per record table, and
 returns the result as a DataFrame. Extract jobs also write their CSV export (NULL as ``NA``) under
-the session's shared folder, as the target layout is consumed as CSV.
+the session's shared folder, as the target layout is consumed as CSV. The table is computed once:
+the export and the returned DataFrame both read the stored copy (numbered exports read the
+numbered copy that the global row number needs anyway).
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from ehr_harmonize.jobs._common import open_dataset, output_dir
 from ehr_harmonize.plans import clinical
 from ehr_harmonize.plans.cohort import array_cohort
+from ehr_harmonize.session import materialize
 from ehr_harmonize.sources.sinks import write_csv, write_csv_numbered
 
 
@@ -31,7 +34,7 @@ def array_cohort_members(spark: SparkSession, root: str) -> DataFrame:
 def person_extract(spark: SparkSession, root: str) -> DataFrame:
     """The person table of the cohort, written as CSV."""
     cdm, members = open_dataset(spark, root)
-    df = clinical.person_table(cdm, members)
+    df = materialize(clinical.person_table(cdm, members))
     write_csv(df, output_dir(spark, root, "person"))
     return df
 
@@ -39,7 +42,7 @@ def person_extract(spark: SparkSession, root: str) -> DataFrame:
 def gp_clinical_extract(spark: SparkSession, root: str) -> DataFrame:
     """The GP clinical table (conditions as mapped SNOMED codes), written as CSV."""
     cdm, members = open_dataset(spark, root)
-    df = clinical.gp_clinical(cdm, members)
+    df = materialize(clinical.gp_clinical(cdm, members))
     write_csv(df, output_dir(spark, root, "gp_clinical"))
     return df
 
@@ -47,7 +50,7 @@ def gp_clinical_extract(spark: SparkSession, root: str) -> DataFrame:
 def hesin_episodes(spark: SparkSession, root: str) -> DataFrame:
     """The hospital episode table, written as CSV."""
     cdm, members = open_dataset(spark, root)
-    df = clinical.hesin(cdm, members)
+    df = materialize(clinical.hesin(cdm, members))
     write_csv(df, output_dir(spark, root, "hesin"))
     return df
 
@@ -56,15 +59,15 @@ def hesin_diag_cancer(spark: SparkSession, root: str) -> DataFrame:
     """The cancer diagnosis table, written as CSV with a leading row number."""
     cdm, members = open_dataset(spark, root)
     df = clinical.hesin_diag(cdm, members, "cancer")
-    write_csv_numbered(df, output_dir(spark, root, "hesin_diag_cancer"),
-                       ["eid", "ins_index", "arr_index"])
-    return df
+    numbered = write_csv_numbered(df, output_dir(spark, root, "hesin_diag_cancer"),
+                                  ["eid", "ins_index", "arr_index"])
+    return numbered.select(*df.columns)
 
 
 def hesin_diag_non_cancer(spark: SparkSession, root: str) -> DataFrame:
     """The non-cancer diagnosis table (codes starting neither C nor D0), written as CSV."""
     cdm, members = open_dataset(spark, root)
-    df = clinical.hesin_diag(cdm, members, "non_cancer")
+    df = materialize(clinical.hesin_diag(cdm, members, "non_cancer"))
     write_csv(df, output_dir(spark, root, "hesin_diag_non_cancer"))
     return df
 
@@ -78,7 +81,7 @@ def hesin_diag_all_codes(spark: SparkSession, root: str) -> DataFrame:
 def hesin_oper(spark: SparkSession, root: str) -> DataFrame:
     """The operations table, written as CSV."""
     cdm, members = open_dataset(spark, root)
-    df = clinical.hesin_oper(cdm, members)
+    df = materialize(clinical.hesin_oper(cdm, members))
     write_csv(df, output_dir(spark, root, "hesin_oper"))
     return df
 
@@ -87,7 +90,8 @@ def death_extract(spark: SparkSession, root: str) -> DataFrame:
     """The death table of array-genotyped cohort members, written as numbered CSV."""
     cdm, members = open_dataset(spark, root)
     df = clinical.death_table(cdm, array_cohort(cdm, members))
-    write_csv_numbered(df, output_dir(spark, root, "death"),
-                       [F.col("eid"), F.col("ins_index"), F.col("death_date"),
-                        F.col("source").asc_nulls_first(), F.col("d_source").asc_nulls_first()])
-    return df
+    numbered = write_csv_numbered(
+        df, output_dir(spark, root, "death"),
+        [F.col("eid"), F.col("ins_index"), F.col("death_date"),
+         F.col("source").asc_nulls_first(), F.col("d_source").asc_nulls_first()])
+    return numbered.select(*df.columns)

@@ -13,6 +13,7 @@ from ehr_harmonize.jobs.reports import extract_tables
 from ehr_harmonize.operators.ordinals import assign_batches
 from ehr_harmonize.plans import clinical, reports
 from ehr_harmonize.plans.cohort import array_cohort
+from ehr_harmonize.session import materialize
 from ehr_harmonize.sources.files import read_csv
 from ehr_harmonize.sources.sinks import export_batches, export_snapshot, number_rows, write_csv
 
@@ -71,7 +72,8 @@ def diag_restart_from_person(spark: SparkSession, root: str, start: int = 0) ->
     restart replaces that folder only.
     """
     cdm, members = open_dataset(spark, root)
-    remaining = clinical.hesin_diag(cdm, members, "non_cancer").filter(F.col("eid") >= start)
+    remaining = materialize(
+        clinical.hesin_diag(cdm, members, "non_cancer").filter(F.col("eid") >= start))
     write_csv(remaining, output_dir(spark, root, "hesin_diag_non_cancer_runs", f"from_{start}"))
     return remaining.select(*DIAG_KEYS)
 

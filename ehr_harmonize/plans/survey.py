@@ -32,7 +32,7 @@ from ehr_harmonize.operators.ranking import rank_within
 from ehr_harmonize.operators.reshape import (
     array_fields, collect_by_index, max_width, width_guard,
 )
-from ehr_harmonize.session import ensure_checkpoint_dir
+from ehr_harmonize.session import materialize
 
 HEALTH_HISTORY = "Personal and Family Health History"
 CANCER_WORD = "cancer"
@@ -211,10 +211,7 @@ def coded_fields(coded: DataFrame, width: int | None = None) -> DataFrame:
 def checkpoint_if(df: DataFrame, needed: bool) -> DataFrame:
     """Materialise ``df`` once when its widths must be measured before it is spread, so the
     pipeline behind it is not run twice."""
-    if not needed:
-        return df
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df) if needed else df
 
 
 def respondent_blocks(tables: SurveyTables) -> DataFrame:

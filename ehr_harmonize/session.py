@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these pipelines at any size: adaptive execution re-plans joins from runtime
 # sizes (broadcasting only sides measured under the threshold), splits skewed join partitions and
@@ -53,3 +53,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, using the same rules as :func:`shared_dir`."""
     shared_dir(spark)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return the stored rows.
+
+    A job that writes an export and also returns its table reads both from this copy, so the
+    joins, shuffles and windows behind the table run once. The copy also cuts the lineage: a lost
+    executor re-reads stored blocks instead of recomputing the pipeline.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ehr_harmonize.operators.ordinals import assign_batches, global_ordinal
+from ehr_harmonize.session import materialize
 from ehr_harmonize.sources.files import NA
 
 ROW_NUMBER_HEADER = ""
@@ -86,10 +87,11 @@ def export_batches(df: DataFrame, path: str, key: str, size: int = 1000, from_ba
     replaces exactly those folders and leaves earlier batches as they were. Rows are
     range-partitioned by (batch, key, *spread) before writing, so each task writes few batch
     folders and a person with very many rows is split over tasks by the ``spread`` columns.
-    Returns the written rows with their batch number.
+    Returns the written rows with their batch number, read from the copy stored before writing so
+    the pipeline behind ``df`` runs once.
     """
     batches = batches if batches is not None else assign_batches(df, key, size, name)
-    rows = df.join(batches, key, "inner").filter(F.col(name) >= from_batch)
+    rows = materialize(df.join(batches, key, "inner").filter(F.col(name) >= from_batch))
     (_writer(rows.repartitionByRange(name, key, *spread), "overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(name)
