@@ -30,7 +30,7 @@ from ehr_harmonize.functions.scalar import (
 from ehr_harmonize.operators.lookups import first_by_position
 from ehr_harmonize.operators.ranking import rank_within
 from ehr_harmonize.operators.reshape import (
-    array_fields, collect_by_index, max_width, width_guard,
+    array_fields, collect_by_index, max_width, quote_name, width_guard,
 )
 from ehr_harmonize.session import materialize
 
@@ -184,13 +184,15 @@ class SurveyTables:
     """The long-form survey results of one dataset, built once and shared by the outputs."""
 
     def __init__(self, ds_survey: DataFrame, dictionary: DataFrame, term_map: DataFrame):
+        terms, synonyms = dictionary_terms(dictionary), synonym_terms(term_map)
+        self.cancer_codes = cancer_terms(term_map)
         self.answers = current_conditions(ds_survey)
         self.slotted = number_answers(self.answers)
-        self.coded = code_answers(self.slotted, dictionary_terms(dictionary),
-                                  synonym_terms(term_map))
+        self.coded = code_answers(self.slotted, terms, synonyms)
+        self.unslotted = code_answers(self.answers, terms, synonyms)
         self.first_dates = first_survey_date(self.answers)
         self.illness = illness_entries(self.coded)
-        self.cancer = cancer_entries(self.coded, cancer_terms(term_map), self.first_dates)
+        self.cancer = cancer_entries(self.coded, self.cancer_codes, self.first_dates)
 
     @classmethod
     def from_cdm(cls, cdm: Mapping[str, DataFrame]) -> "SurveyTables":
@@ -215,15 +217,64 @@ def checkpoint_if(df: DataFrame, needed: bool) -> DataFrame:
 
 
 def respondent_blocks(tables: SurveyTables) -> DataFrame:
-    """One row per respondent: first date, answer count, and the illness and cancer entries as
-    k-ordered arrays. Three aggregations by eid, joined without a further shuffle."""
-    base = tables.answers.groupBy("eid").agg(
-        F.when(F.count(F.lit(1)) > F.count("survey_datetime"), F.lit(None).cast("date"))
-        .otherwise(F.min("survey_date")).alias("first_date"),
-        F.count(F.lit(1)).alias("n_answers"))
-    illness = collect_by_index(tables.illness, "eid", "k", ["code", "date"], "illness")
-    cancer = collect_by_index(tables.cancer, "eid", "k", ["icd10", "date"], "cancer")
-    return base.join(illness, "eid", "left").join(cancer, "eid", "left")
+    """One row per respondent from a single aggregation over the coded answers.
+
+    Each answer carries its code and, when it mentions cancer, the cancer list's ICD-10 code (a
+    left lookup on the long rows, against a list reduced to one row per term). ``sort_array``
+    over (date, time, condition, ...) structs puts a respondent's answers in slot order with
+    NULLs first; array filters then split them into the illness entries and the cancer entries,
+    each packed left. Only one shuffle, by ``eid``, carries the answers. Returns (eid,
+    first_date, n_answers, illness_codes, illness_dates, cancer_dates, cancer_codes): flat
+    arrays, so spreading reads each wide column with a plain ``get``.
+    """
+    lk = tables.cancer_codes.select(F.col("term").alias("_c_term"), F.col("code").alias("icd10"))
+    answers = tables.unslotted.join(
+        lk, (F.col("value") == F.col("_c_term")) & is_cancer_value(), "left")
+    entry = F.struct("survey_date", "survey_datetime", "condition", "value", "icd10")
+    grouped = answers.groupBy("eid").agg(F.sort_array(F.collect_list(entry)).alias("_answers"))
+    # The first answer's date; NULL when a NULL time sorts first, i.e. when any time is NULL.
+    with_first = grouped.withColumn("first_date", F.get("_answers", 0)["survey_date"])
+    kept = F.filter("_answers",
+                    lambda a: a["value"].isNotNull() & ~contains_ci(a["value"], CANCER_WORD))
+    cancers = F.filter("_answers", lambda a: contains_ci(a["value"], CANCER_WORD))
+
+    def cancer_date(a):
+        return F.when(F.coalesce(a["icd10"].startswith("C"), F.lit(False)), F.col("first_date"))
+
+    return with_first.select(
+        "eid", "first_date", F.size("_answers").alias("n_answers"),
+        F.transform(kept, lambda a: a["value"]).alias("illness_codes"),
+        F.transform(kept, lambda a: a["survey_date"]).alias("illness_dates"),
+        F.transform(cancers, cancer_date).alias("cancer_dates"),
+        F.transform(cancers, lambda a: a["icd10"]).alias("cancer_codes"))
+
+
+def _measured_blocks(tables: SurveyTables, width: int | None,
+                     cancer_width: int | None) -> tuple[DataFrame, int, int]:
+    """The per-respondent blocks with the widths of the wide table.
+
+    W defaults to the largest number of answers of any respondent (the width before removal)
+    and C to the largest number of cancer entries (at least 1). Measuring them needs a pass over
+    the blocks, so the blocks are checkpointed first and the pipeline behind them runs once.
+    """
+    blocks = checkpoint_if(respondent_blocks(tables), width is None or cancer_width is None)
+    if width is None or cancer_width is None:
+        w, c = blocks.agg(F.max("n_answers"), F.max(F.size("cancer_codes"))).first()
+        width = width or max(1, int(w or 0))
+        cancer_width = cancer_width or max(1, int(c or 0))
+    return blocks, width, cancer_width
+
+
+def _spread_blocks(blocks: DataFrame, width: int, cancer_width: int,
+                   leading: tuple[str, ...] = ()) -> DataFrame:
+    return blocks.selectExpr(
+        width_guard("eid", "illness_codes", width),
+        *[quote_name(c) for c in leading],
+        f"first_date AS {quote_name(fld.FIRST_SURVEY_DATE)}",
+        *array_fields("illness_codes", None, fld.ILLNESS_CODE, width),
+        *array_fields("illness_dates", None, fld.ILLNESS_DATE, width),
+        *array_fields("cancer_dates", None, fld.CANCER_DATE, cancer_width),
+        *array_fields("cancer_codes", None, fld.CANCER_CODE, cancer_width))
 
 
 def min_data(tables: SurveyTables, width: int | None = None,
@@ -233,28 +284,26 @@ def min_data(tables: SurveyTables, width: int | None = None,
     ``eid, 53-0.0, 20002-0.1..W, 20008-0.1..W, 40005-0.1..C, 40006-0.1..C``.
 
     W is the largest number of answers of any respondent (the width before removal) and C the
-    largest number of cancer entries (at least 1). When not given they are measured on the
-    per-respondent blocks, which are checkpointed first so the pipeline runs once. Respondents
-    without illnesses or cancers keep NULL cells.
+    largest number of cancer entries (at least 1); both are measured when not given.
+    Respondents without illnesses or cancers keep NULL cells.
     """
-    blocks = checkpoint_if(respondent_blocks(tables), width is None or cancer_width is None)
-    if width is None or cancer_width is None:
-        w, c = blocks.agg(F.max("n_answers"), F.max(F.size("cancer"))).first()
-        width = width or max(1, int(w or 0))
-        cancer_width = cancer_width or max(1, int(c or 0))
-    return blocks.selectExpr(
-        width_guard("eid", "illness", width),
-        f"first_date AS `{fld.FIRST_SURVEY_DATE}`",
-        *array_fields("illness", "code", fld.ILLNESS_CODE, width),
-        *array_fields("illness", "date", fld.ILLNESS_DATE, width),
-        *array_fields("cancer", "date", fld.CANCER_DATE, cancer_width),
-        *array_fields("cancer", "icd10", fld.CANCER_CODE, cancer_width))
+    blocks, width, cancer_width = _measured_blocks(tables, width, cancer_width)
+    return _spread_blocks(blocks, width, cancer_width)
 
 
-def min_data_with_person(wide: DataFrame, person: DataFrame) -> DataFrame:
-    """Demographics of every cohort member with their wide survey fields (NULL if none)."""
+def min_data_with_person(tables: SurveyTables, person: DataFrame, width: int | None = None,
+                         cancer_width: int | None = None) -> DataFrame:
+    """Demographics of every cohort member followed by the wide survey fields (NULL if none).
+
+    Widths are those of :func:`min_data`. The person rows are joined to the compact
+    per-respondent blocks and spread afterwards, so the join moves arrays, not thousands of
+    columns.
+    """
+    blocks, width, cancer_width = _measured_blocks(tables, width, cancer_width)
     people = person.withColumnRenamed("person_id", "eid")
-    return people.join(wide, "eid", "left")
+    joined = people.join(blocks, "eid", "left")
+    leading = tuple(c for c in people.columns if c != "eid")
+    return _spread_blocks(joined, width, cancer_width, leading)
 
 
 def term_resolution(coded: DataFrame) -> DataFrame:

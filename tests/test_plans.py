@@ -6,6 +6,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from conftest import dataset
 from ehr_harmonize.jobs._common import open_dataset
 from ehr_harmonize.plans import clinical, recode, survey
@@ -55,3 +57,30 @@ def test_survey_filter_reaches_the_scan(spark):
            "EqualTo(survey,Personal" in plan
     assert "ReadSchema: struct<person_id:bigint,survey:string,question:string,answer:string," \
            "survey_datetime:timestamp_ntz>" in plan
+
+
+def test_wide_table_equals_long_forms(spark):
+    """The wide table, built by one aggregation per respondent, holds exactly the entries of the
+    long forms, which are ranked per person independently (odd tables: NULL times, repeats)."""
+    tables = survey.SurveyTables.from_cdm(open_dataset(spark, dataset("odd"))[0])
+    wide = {r["eid"]: r.asDict() for r in survey.min_data(tables).collect()}
+    answers = {r["eid"]: r["n"] for r in tables.answers.groupBy("eid").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    first = {r["eid"]: r["first_date"] for r in tables.first_dates.collect()}
+    illness, cancer = {}, {}
+    for r in tables.illness.collect():
+        illness.setdefault(r["eid"], {})[r["k"]] = (r["code"], r["date"])
+    for r in tables.cancer.collect():
+        cancer.setdefault(r["eid"], {})[r["k"]] = (r["icd10"], r["date"])
+    width = max(answers.values())
+    cancer_width = max([1] + [k for entries in cancer.values() for k in entries])
+    assert set(wide) == set(answers)
+    for eid, row in wide.items():
+        expected = {"eid": eid, "53-0.0": first[eid]}
+        for k in range(1, width + 1):
+            code, date = illness.get(eid, {}).get(k, (None, None))
+            expected[f"20002-0.{k}"], expected[f"20008-0.{k}"] = code, date
+        for k in range(1, cancer_width + 1):
+            code, date = cancer.get(eid, {}).get(k, (None, None))
+            expected[f"40006-0.{k}"], expected[f"40005-0.{k}"] = code, date
+        assert row == expected, eid
