@@ -9,8 +9,12 @@ the work is split in two levels:
   one row per person and calendar day) gives the dense rank of the date and the number of the
   person's rows on earlier dates.
 
-The row number within the person is the earlier count plus the position inside the date. Both
-levels read one shuffle of the rows. NULL dates form their own group, ordered first or last.
+The row number within the person is the earlier count plus the position inside the date. The
+rows themselves are shuffled once, by (person, date). The counts are aggregated map-side from a
+second, column-pruned read of the input, so only partial counts (one row per group and map task)
+cross the network; a costly input is best checkpointed by the caller. The small group table is
+shuffled by person for its window and back by (person, date) to meet the rows, which keep their
+partitioning. NULL dates form their own group, ordered first or last.
 """
 
 from __future__ import annotations

@@ -56,10 +56,14 @@ def write_csv_numbered(df: DataFrame, path: str, order_by: Sequence[Column | str
                        name: str = "row_number", header: str = ROW_NUMBER_HEADER) -> DataFrame:
     """Write CSV with a leading 1-based row number column (headed ``header``) in output order.
 
-    Returns the numbered rows (with the number column called ``name``).
+    The numbered rows are already in global order: partition ``i`` of the stored, range-sorted
+    table holds the ``i``-th range and the number is added without a shuffle. Writing them as
+    they are keeps partition ``i`` in part file ``i``, so the files read in name order give rows
+    in number order with no second sort of the table. Returns the numbered rows (with the number
+    column called ``name``).
     """
     numbered = number_rows(df, order_by, name)
-    write_csv(numbered.withColumnRenamed(name, header), path, order_by=[F.col(header)])
+    write_csv(numbered.withColumnRenamed(name, header), path)
     return numbered
 
 

@@ -85,6 +85,28 @@ def test_numbered_rows_follow_the_order(spark):
     assert text.splitlines()[0].startswith('"",k,v') or text.splitlines()[0].startswith(",k,v")
 
 
+def test_numbered_files_in_name_order_hold_rows_in_number_order(spark):
+    n = 5000
+    keys = spark.range(n).select(((F.col("id") * 7919) % n).alias("k"),
+                                 F.col("id").cast("string").alias("v")).repartition(7)
+    out = os.path.join(_fresh(), "numbered_many")
+    # Keep the sort's partitions apart so the order across several part files is exercised.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_csv_numbered(keys, out, ["k"])
+    finally:
+        spark.conf.set(key, before)
+    parts = [f for f in sorted(os.listdir(out)) if f.endswith(".csv")]
+    assert len(parts) > 1
+    rows = []
+    for f in parts:
+        lines = open(os.path.join(out, f)).read().splitlines()
+        rows.extend(tuple(int(x) for x in line.split(",")[:2]) for line in lines[1:])
+    assert rows == [(i + 1, i) for i in range(n)]
+
+
 def test_snapshot_rerun_replaces_same_day_and_keeps_others(spark):
     root = _fresh()
     df = spark.createDataFrame([(1,), (2,)], "x long")
