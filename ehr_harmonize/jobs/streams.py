@@ -49,3 +49,14 @@ def death_stream(spark: SparkSession, root: str) -> DataFrame:
     deaths = pipelines.stream_table(spark, root, "death", max_files_per_trigger=1)
     return pipelines.death_stream(cdm, deaths, array_cohort(cdm, members), f"{base}/table",
                                   f"{base}/history", f"{base}/_checkpoint")
+
+
+def operations_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The operations table built from procedure records read as a stream, re-ranked per
+    person as late procedures arrive."""
+    cdm, members = open_dataset(spark, root)
+    base = output_dir(spark, root, "streams", "operations")
+    procedures = pipelines.stream_table(spark, root, "procedure_occurrence",
+                                        max_files_per_trigger=1)
+    return pipelines.operations_stream(cdm, procedures, members, f"{base}/table",
+                                       f"{base}/history", f"{base}/_checkpoint")

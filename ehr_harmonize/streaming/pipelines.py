@@ -5,15 +5,15 @@ query runs with a checkpoint, so a stopped query restarts where it left off:
 
 * Stateless extracts (GP clinical rows, survey conditions, coded answers) append each micro-batch
   to a Parquet file sink, which commits files and offsets together (exactly once).
-* The death table needs per-person ranks that late records can change. Each micro-batch first
-  stores its raw rows under its batch id (a replayed batch overwrites its own rows), then
-  recomputes the persons' buckets it touched from the stored history and overwrites only those
-  bucket partitions of the result.
+* The death and operations tables need per-person ranks that late records can change
+  (:func:`rerank_stream`). Each micro-batch first stores its raw rows under its batch id (a
+  replayed batch overwrites its own rows), then recomputes the person buckets it touched from
+  the stored history and overwrites only those bucket partitions of the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,19 +94,29 @@ def survey_coding_stream(cdm: Mapping[str, DataFrame], answers_stream: DataFrame
     return read_result(answers_stream.sparkSession, table_path, schema)
 
 
-# ---- death table with re-ranking -----------------------------------------------------------------
+# ---- tables with per-person ranks -----------------------------------------------------------------
 
 def person_bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def death_stream(cdm: Cdm, deaths: DataFrame, array_members: DataFrame, table_path: str,
-                 history_path: str, checkpoint: str, buckets: int = 64) -> DataFrame:
-    """The death table of streamed death records, kept current as late records arrive."""
-    spark = cdm.spark
+def rerank_stream(records: DataFrame, rebuild: Callable[[DataFrame], DataFrame], person: str,
+                  out_person: str, out_schema: StructType, table_path: str, history_path: str,
+                  checkpoint: str, buckets: int = 64) -> DataFrame:
+    """Keep a table of per-person ranks current while its source records stream in.
+
+    ``rebuild`` turns source records into table rows and must work person by person (its
+    windows and aggregations keyed by person), so a bucket of persons can be recomputed alone.
+    Each micro-batch is stored under ``history_path`` by person bucket and batch id, then the
+    buckets it touched are rebuilt from their whole stored history and replace only their own
+    partitions of ``table_path``. A replayed batch rewrites its own history rows, so the result
+    is exactly once. Returns the table once all available input is consumed.
+    """
+    spark = records.sparkSession
+    columns = records.columns
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.withColumn(BUCKET, person_bucket("person_id", buckets)).withColumn(
+        raw = batch.withColumn(BUCKET, person_bucket(person, buckets)).withColumn(
             "_batch", F.lit(batch_id))
         (raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET, "_batch").parquet(history_path))
@@ -115,16 +125,39 @@ def death_stream(cdm: Cdm, deaths: DataFrame, array_members: DataFrame, table_pa
         if not touched:
             return
         history = (spark.read.parquet(history_path).filter(F.col(BUCKET).isin(touched))
-                   .select(*schemas.DEATH.fieldNames()))
-        table = clinical.death_table(cdm.with_tables(death=history), array_members)
-        (table.withColumn(BUCKET, person_bucket("eid", buckets))
+                   .select(*columns))
+        (rebuild(history).withColumn(BUCKET, person_bucket(out_person, buckets))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(table_path))
 
-    query = (deaths.writeStream.foreachBatch(upsert)
+    query = (records.writeStream.foreachBatch(upsert)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     return read_result(spark, table_path,
-                       StructType(schemas.DEATH_OUT.fields).add(BUCKET, IntegerType())).drop(BUCKET)
+                       StructType(out_schema.fields).add(BUCKET, IntegerType())).drop(BUCKET)
+
+
+def death_stream(cdm: Cdm, deaths: DataFrame, array_members: DataFrame, table_path: str,
+                 history_path: str, checkpoint: str, buckets: int = 64) -> DataFrame:
+    """The death table of streamed death records, re-ranked as late records arrive."""
+    def rebuild(history: DataFrame) -> DataFrame:
+        return clinical.death_table(cdm.with_tables(death=history), array_members)
+
+    return rerank_stream(deaths, rebuild, "person_id", "eid", schemas.DEATH_OUT, table_path,
+                         history_path, checkpoint, buckets)
+
+
+def operations_stream(cdm: Cdm, procedures: DataFrame, members: DataFrame, table_path: str,
+                      history_path: str, checkpoint: str, buckets: int = 64) -> DataFrame:
+    """The operations table of streamed procedure records; visits and vocabulary are static.
+
+    A late procedure can shift a person's instance and array indexes (and so the record ids), so
+    the person's bucket is recomputed from its whole procedure history.
+    """
+    def rebuild(history: DataFrame) -> DataFrame:
+        return clinical.hesin_oper(cdm.with_tables(procedure_occurrence=history), members)
+
+    return rerank_stream(procedures, rebuild, "person_id", "eid", schemas.HESIN_OPER,
+                         table_path, history_path, checkpoint, buckets)

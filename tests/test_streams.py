@@ -67,6 +67,25 @@ def test_death_stream_reranks_late_records(spark):
     assert _rows(result) == _rows(clinical.death_table(cdm, arrays))
 
 
+def test_operations_stream_reranks_late_procedures(spark):
+    root = dataset("odd")
+    cdm = load_cdm(spark, root)
+    members = cohort(cdm)
+    inbox, out = tempfile.mkdtemp(prefix="ehr-inbox-"), tempfile.mkdtemp(prefix="ehr-out-")
+    files = _split_table(spark, root, "procedure_occurrence", "procedure_date", inbox)
+    paths = [os.path.join(out, p) for p in ("table", "history", "ckpt")]
+    expected = clinical.hesin_oper(cdm, members)
+    for i, f in enumerate(files):
+        shutil.copyfile(*f)
+        stream = pipelines.stream_table(spark, inbox, "procedure_occurrence",
+                                        pattern="procedure_occurrence_*.parquet",
+                                        max_files_per_trigger=1)
+        result = pipelines.operations_stream(cdm, stream, members, *paths, buckets=8)
+        if i == 0:
+            assert 0 < result.count() < expected.count()
+    assert _rows(result) == _rows(expected)
+
+
 def test_survey_stream_matches_batch(spark):
     root = dataset("odd")
     cdm = load_cdm(spark, root)
