@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ehr_harmonize import schemas
@@ -128,7 +128,27 @@ def hesin_diag(cdm: Mapping[str, DataFrame], members: DataFrame, which: str = "c
     """
     if which == "non_cancer" and not exclude_cancer:
         which = "all"
-    cand = diagnosis_candidates(cdm, members, which)
+    return rank_diagnoses(diagnosis_candidates(cdm, members, which))
+
+
+def is_cancer_code(code: str = "icd10_code") -> Column:
+    return starts_with_any(code, CANCER_PREFIXES)
+
+
+def split_diagnoses(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cancer and the non-cancer table from one set of candidates of every code class.
+
+    For a whole release the candidates are computed (and stored) once, so the condition table and
+    its vocabulary and visit joins are read once for both tables; each class is ranked on its own.
+    """
+    cancer = is_cancer_code()
+    return (rank_diagnoses(candidates.filter(cancer)),
+            rank_diagnoses(candidates.filter(~cancer)))
+
+
+def rank_diagnoses(cand: DataFrame) -> DataFrame:
+    """The diagnosis layout of candidate rows (eid, visit_start_date, condition_start_date,
+    icd10_code), ranked among themselves."""
     ranked = rank_within(cand, ["eid"], "visit_start_date",
                          order=[F.col("condition_start_date").asc_nulls_first(),
                                 F.col("icd10_code").asc()],

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these pipelines at any size: adaptive execution re-plans joins from runtime
 # sizes (broadcasting only sides measured under the threshold), splits skewed join partitions and
-# coalesces small shuffle outputs.
+# coalesces small shuffle outputs. Checkpoint files, which exported tables are stored in, are
+# removed once nothing references them, so a long session does not fill the shared folder.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

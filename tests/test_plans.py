@@ -84,3 +84,13 @@ def test_wide_table_equals_long_forms(spark):
             code, date = cancer.get(eid, {}).get(k, (None, None))
             expected[f"40006-0.{k}"], expected[f"40005-0.{k}"] = code, date
         assert row == expected, eid
+
+
+def test_split_diagnoses_equal_separate_tables(spark):
+    cdm, members = open_dataset(spark, dataset("odd"))
+    candidates = clinical.diagnosis_candidates(cdm, members, "all")
+    cancer, non_cancer = clinical.split_diagnoses(candidates)
+    for got, which in ((cancer, "cancer"), (non_cancer, "non_cancer")):
+        expected = clinical.hesin_diag(cdm, members, which)
+        assert got.count() == expected.count() > 0
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
