@@ -12,7 +12,9 @@ the work is split in two levels:
 The row number within the person is the earlier count plus the position inside the date. The
 rows themselves are shuffled once, by (person, date). The counts are aggregated map-side from a
 second, column-pruned read of the input, so only partial counts (one row per group and map task)
-cross the network; a costly input is best checkpointed by the caller. The small group table is
+cross the network. Column pruning makes the two reads differ, so Spark cannot reuse one for the
+other: an input built by joins that shuffle is stored first (``stored=True``) and both reads
+scan the stored copy instead of repeating those shuffles. The small group table is
 shuffled by person for its window and back by (person, date) to meet the rows, which keep their
 partitioning. NULL dates form their own group, ordered first or last.
 """
@@ -24,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ehr_harmonize.session import materialize
+
 _IS_NULL = "_rk_null"
 _VALUE = "_rk_value"
 _WITHIN = "_rk_within"
@@ -44,16 +48,19 @@ def _sentinel(df: DataFrame, key: str) -> Column:
 
 def rank_within(df: DataFrame, by: Sequence[str], key: str, order: Sequence[Column] = (),
                 nulls_first: bool = True, dense: str | None = None, row: str | None = None,
-                within: str | None = None) -> DataFrame:
+                within: str | None = None, stored: bool = False) -> DataFrame:
     """Add ranks of ``key`` inside each ``by`` group.
 
     * ``dense``  - dense rank (from 1) of ``key`` within ``by``.
     * ``row``    - row number (from 1) within ``by`` ordered by ``key`` then ``order``.
     * ``within`` - row number (from 1) within (``by``, ``key``) ordered by ``order``.
 
-    ``order`` should make rows unique if deterministic positions are wanted.
+    ``order`` should make rows unique if deterministic positions are wanted. ``stored`` first
+    checkpoints ``df`` (running its plan once, now), for inputs that are costly to compute.
     """
     by = list(by)
+    if stored:
+        df = materialize(df)
     keyed = df.withColumn(_IS_NULL, F.col(key).isNull()).withColumn(
         _VALUE, F.coalesce(F.col(key), _sentinel(df, key)))
     group_cols = [*by, _IS_NULL, _VALUE]

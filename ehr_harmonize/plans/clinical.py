@@ -118,17 +118,18 @@ def diagnosis_candidates(cdm: Mapping[str, DataFrame], members: DataFrame,
 
 
 def hesin_diag(cdm: Mapping[str, DataFrame], members: DataFrame, which: str = "cancer",
-               exclude_cancer: bool = True) -> DataFrame:
+               exclude_cancer: bool = True, stored: bool = True) -> DataFrame:
     """Diagnosis table for one code class, ranked after the code filter.
 
     ``ins_index`` is the dense rank of the visit start date among the person's result rows and
     ``arr_index`` the position within that start date by condition date (code breaks ties).
     ``exclude_cancer=False`` with ``which="non_cancer"`` gives the historical filter that keeps
-    every code.
+    every code. ``stored`` (see :func:`rank_diagnoses`) runs the candidate joins once, now;
+    ``stored=False`` keeps the whole plan lazy, for inspection.
     """
     if which == "non_cancer" and not exclude_cancer:
         which = "all"
-    return rank_diagnoses(diagnosis_candidates(cdm, members, which))
+    return rank_diagnoses(diagnosis_candidates(cdm, members, which), stored=stored)
 
 
 def is_cancer_code(code: str = "icd10_code") -> Column:
@@ -142,17 +143,22 @@ def split_diagnoses(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     its vocabulary and visit joins are read once for both tables; each class is ranked on its own.
     """
     cancer = is_cancer_code()
-    return (rank_diagnoses(candidates.filter(cancer)),
-            rank_diagnoses(candidates.filter(~cancer)))
+    return (rank_diagnoses(candidates.filter(cancer), stored=False),
+            rank_diagnoses(candidates.filter(~cancer), stored=False))
 
 
-def rank_diagnoses(cand: DataFrame) -> DataFrame:
+def rank_diagnoses(cand: DataFrame, stored: bool = True) -> DataFrame:
     """The diagnosis layout of candidate rows (eid, visit_start_date, condition_start_date,
-    icd10_code), ranked among themselves."""
+    icd10_code), ranked among themselves.
+
+    The candidates come from three joins that shuffle the condition rows at scale, so they are
+    stored before ranking (both levels of the ranking read them); pass ``stored=False`` for
+    candidates that are already stored.
+    """
     ranked = rank_within(cand, ["eid"], "visit_start_date",
                          order=[F.col("condition_start_date").asc_nulls_first(),
                                 F.col("icd10_code").asc()],
-                         dense="ins_index", within="arr_index")
+                         dense="ins_index", within="arr_index", stored=stored)
     return ranked.select(
         "eid", "ins_index", "arr_index",
         null_of("long").alias("level"),
@@ -162,10 +168,12 @@ def rank_diagnoses(cand: DataFrame) -> DataFrame:
         null_of("string").alias("diag_icd10_nb"))
 
 
-def hesin_oper(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
+def hesin_oper(cdm: Mapping[str, DataFrame], members: DataFrame,
+               stored: bool = True) -> DataFrame:
     """Cohort procedures dated inside their own visit, with OPCS4 code and days around it.
 
     A procedure whose concept is not an OPCS4 procedure keeps its row with NULL ``oper4``.
+    The linked procedures are stored before ranking (``stored=False`` keeps the plan lazy).
     """
     procs = restrict_to_cohort(cdm["procedure_occurrence"], members).select(
         "person_id", "visit_occurrence_id", "procedure_concept_id", "procedure_date")
@@ -175,11 +183,12 @@ def hesin_oper(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
     linked = link_visits(procs, visits, within=inside)
     coded = lookup_concept(linked, cdm["concept"], "procedure_concept_id",
                            {"oper4": "concept_code"}, vocabulary="OPCS4", domain="Procedure")
+    # Stored before ranking: the visit and vocabulary joins shuffle the procedure rows at scale.
     ranked = rank_within(coded.withColumnRenamed("person_id", "eid"), ["eid"], "visit_start_date",
                          order=[F.col("procedure_date").asc(),
                                 F.col("oper4").asc_nulls_first(),
                                 F.col("visit_end_date").asc()],
-                         dense="ins_index", within="arr_index")
+                         dense="ins_index", within="arr_index", stored=stored)
     hesin_id = composite_id("eid", "ins_index")
     return ranked.select(
         composite_id("eid", "ins_index", "arr_index").alias("dnx_hesin_oper_id"),

@@ -26,8 +26,8 @@ def _plans(spark):
     tables = survey.SurveyTables.from_cdm(cdm)
     return {
         "hesin": clinical.hesin(cdm, members),
-        "diag": clinical.hesin_diag(cdm, members, "cancer"),
-        "oper": clinical.hesin_oper(cdm, members),
+        "diag": clinical.hesin_diag(cdm, members, "cancer", stored=False),
+        "oper": clinical.hesin_oper(cdm, members, stored=False),
         "death": clinical.death_table(cdm, members),
         "ctv3": recode.gp_clinical_ctv3(clinical.gp_clinical(cdm, members),
                                         cdm["ctv3_crosswalk"]),
