@@ -70,14 +70,19 @@ def survey_conditions(answers: DataFrame) -> DataFrame:
         F.col("time_index"))
 
 
-def number_answers(answers: DataFrame) -> DataFrame:
-    """Add ``slot``: 1..n per respondent by answer time, NULL times first (condition breaks
-    ties). Answers are grouped by calendar date first, so a prolific respondent spreads over
-    many tasks."""
+def in_slot_order(answers: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: 1..n per respondent by answer time, NULL times first (condition breaks
+    ties) - the order of the ``20002-0.k`` slots. Answers are grouped by calendar date first, so
+    a prolific respondent spreads over many tasks."""
     return rank_within(answers, ["eid"], "survey_date",
                        order=[F.col("survey_datetime").asc_nulls_first(),
                               F.col("condition").asc_nulls_first()],
-                       nulls_first=True, row="slot")
+                       nulls_first=True, row=name)
+
+
+def number_answers(answers: DataFrame) -> DataFrame:
+    """Add ``slot``, the answer's position in slot order."""
+    return in_slot_order(answers, "slot")
 
 
 def first_survey_date(answers: DataFrame) -> DataFrame:
@@ -150,12 +155,13 @@ def is_cancer_value(value: str = "value"):
 def illness_entries(coded: DataFrame) -> DataFrame:
     """Non-cancer entries packed left: (eid, k, code, date).
 
-    Values that are NULL or mention cancer are removed; the rest are renumbered 1..m in slot
-    order, keeping their answer dates.
+    Values that are NULL or mention cancer are removed; the rest are numbered 1..m in slot
+    order, keeping their answer dates. ``coded`` needs no slot numbers: numbering the kept
+    answers directly in slot order is the same as renumbering their slots, and ranks the answers
+    once instead of twice.
     """
     kept = coded.filter(F.col("value").isNotNull() & ~is_cancer_value())
-    ranked = rank_within(kept, ["eid"], "survey_date", order=[F.col("slot").asc()],
-                         nulls_first=True, row="k")
+    ranked = in_slot_order(kept, "k")
     return ranked.select("eid", "k", F.col("value").alias("code"),
                          F.col("survey_date").alias("date"))
 
@@ -164,13 +170,13 @@ def cancer_entries(coded: DataFrame, cancer_codes: DataFrame,
                    first_dates: DataFrame) -> DataFrame:
     """Cancer entries as ICD-10 codes: (eid, k, icd10, date, value).
 
-    Values mentioning cancer are numbered 1..m in slot order. ``icd10`` is the code of the first
-    cancer-list line for the value (NULL on a miss, entry kept); ``date`` is the respondent's first
-    survey date when the code starts with C, else NULL. ``value`` is the coded answer.
+    Values mentioning cancer are numbered 1..m in slot order (``coded`` needs no slot numbers).
+    ``icd10`` is the code of the first cancer-list line for the value (NULL on a miss, entry
+    kept); ``date`` is the respondent's first survey date when the code starts with C, else NULL.
+    ``value`` is the coded answer.
     """
     cancers = coded.filter(is_cancer_value())
-    ranked = rank_within(cancers, ["eid"], "survey_date", order=[F.col("slot").asc()],
-                         nulls_first=True, row="k")
+    ranked = in_slot_order(cancers, "k")
     lk = cancer_codes.select(F.col("term").alias("_c_term"), F.col("code").alias("icd10"))
     coded_c = ranked.join(lk, F.col("value") == F.col("_c_term"), "left")
     dated = coded_c.join(first_dates, "eid", "left")
@@ -191,8 +197,8 @@ class SurveyTables:
         self.coded = code_answers(self.slotted, terms, synonyms)
         self.unslotted = code_answers(self.answers, terms, synonyms)
         self.first_dates = first_survey_date(self.answers)
-        self.illness = illness_entries(self.coded)
-        self.cancer = cancer_entries(self.coded, self.cancer_codes, self.first_dates)
+        self.illness = illness_entries(self.unslotted)
+        self.cancer = cancer_entries(self.unslotted, self.cancer_codes, self.first_dates)
 
     @classmethod
     def from_cdm(cls, cdm: Mapping[str, DataFrame]) -> "SurveyTables":

@@ -30,7 +30,7 @@ def _plans(spark):
         "oper": clinical.hesin_oper(cdm, members, stored=False),
         "death": clinical.death_table(cdm, members),
         "ctv3": recode.gp_clinical_ctv3(clinical.gp_clinical(cdm, members),
-                                        cdm["ctv3_crosswalk"]),
+                                        cdm["ctv3_crosswalk"], stored=False),
         "illness": tables.illness,
         "cancer": tables.cancer,
     }
