@@ -33,11 +33,13 @@ def test_rank_within_matches_plain_windows(spark):
             F.dense_rank().over(Window.partitionBy("p").orderBy(order)).alias("dense"),
             F.row_number().over(Window.partitionBy("p").orderBy(order, "id")).alias("row"),
             F.row_number().over(Window.partitionBy("p", "day").orderBy("id")).alias("within"))
-        ours = rank_within(df.repartition(5), ["p"], "day", order=[F.col("id")],
-                           nulls_first=nulls_first, dense="dense", row="row", within="within")
         expected = sorted(tuple(r) for r in plain.collect())
-        assert sorted(tuple(r) for r in ours.select("id", "dense", "row", "within").collect()) \
-            == expected
+        for stored in (False, True):
+            ours = rank_within(df.repartition(5), ["p"], "day", order=[F.col("id")],
+                               nulls_first=nulls_first, dense="dense", row="row",
+                               within="within", stored=stored)
+            got = sorted(tuple(r) for r in ours.select("id", "dense", "row", "within").collect())
+            assert got == expected, stored
 
 
 def test_global_ordinal_is_a_permutation_in_order(spark):
