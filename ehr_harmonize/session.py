@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.autoBroadcastJoinThreshold": "64MB",
@@ -24,12 +25,20 @@ DEFAULT_CONF = {
 
 
 def get_session(app_name: str = "ehr_harmonize", master: str | None = None,
-                conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the defaults above; explicit ``conf`` entries win."""
+                conf: dict[str, str] | None = None,
+                shuffle_partitions: int | None = None) -> SparkSession:
+    """Return a session with the defaults above; explicit ``conf`` entries win.
+
+    Adaptive execution merges small shuffle partitions but never splits a stage into more, so
+    ``shuffle_partitions`` should be sized for the largest shuffle: about its bytes divided by
+    256 MB (tens of thousands for tables of tens of terabytes). Smaller stages are then coalesced
+    towards 256 MB partitions.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sizing = {"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {}
+    for key, value in {**DEFAULT_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
