@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ehr_harmonize.jobs._common import open_dataset, output_dir
 from ehr_harmonize.plans import clinical
+from ehr_harmonize.plans import cohort as cohort_plans
 from ehr_harmonize.plans.cohort import array_cohort
 from ehr_harmonize.session import materialize
+from ehr_harmonize.sources.cdm import load_cdm
 from ehr_harmonize.sources.sinks import write_csv, write_csv_numbered
 
 
@@ -31,6 +33,11 @@ def array_cohort_members(spark: SparkSession, root: str) -> DataFrame:
     return array_cohort(cdm, members)
 
 
+def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Persons left after each cohort criterion and how many each one removes."""
+    return cohort_plans.cohort_attrition(load_cdm(spark, root))
+
+
 def person_extract(spark: SparkSession, root: str) -> DataFrame:
     """The person table of the cohort, written as CSV."""
     cdm, members = open_dataset(spark, root)

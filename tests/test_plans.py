@@ -94,3 +94,14 @@ def test_split_diagnoses_equal_separate_tables(spark):
         expected = clinical.hesin_diag(cdm, members, which)
         assert got.count() == expected.count() > 0
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_cohort_attrition_ends_at_the_cohorts(spark):
+    from ehr_harmonize.plans.cohort import array_cohort, cohort, cohort_attrition
+    cdm, members = open_dataset(spark, dataset("odd"))
+    steps = [tuple(r) for r in cohort_attrition(cdm).orderBy("step_no").collect()]
+    assert [s[0] for s in steps] == [1, 2, 3, 4, 5]
+    assert steps[3][2] == cohort(cdm).count()
+    assert steps[4][2] == array_cohort(cdm, members).count()
+    assert steps[0][2] == cdm["person"].select("person_id").distinct().count()
+    assert all(prev[2] - cur[2] == cur[3] for prev, cur in zip(steps, steps[1:]))
