@@ -49,6 +49,12 @@ def visit_linkage_quality(spark: SparkSession, root: str) -> DataFrame:
     return reports.visit_linkage_quality(cdm, members)
 
 
+def record_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort condition and procedure records that repeat as copies, and the rows they add."""
+    cdm, members = open_dataset(spark, root)
+    return reports.record_copies(cdm, members)
+
+
 def hesin_index_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Episodes whose index differs from the rank in their id (same-day visits)."""
     return reports.hesin_index_mismatch(_hesin(spark, root))

@@ -82,6 +82,31 @@ def death_type_report(cdm: Mapping[str, DataFrame]) -> DataFrame:
                       F.col("_known").isNotNull().alias("known"))
 
 
+# Record tables whose rows may repeat a record id as exact copies, with that id column.
+RECORD_IDS = {"condition_occurrence": "condition_occurrence_id",
+              "procedure_occurrence": "procedure_occurrence_id"}
+
+
+def record_copies(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
+    """Per record table, over cohort rows: records (distinct ids), rows, ids repeated and the
+    extra rows that copies add. The extracts keep copies as separate rows, so ``n_extra_rows``
+    is how far their row counts exceed the events.
+
+    Rows are counted per id first (combined map-side, so a much-copied id stays cheap), then
+    summed. Returns (source_table, n_records, n_rows, n_repeated_ids, n_extra_rows).
+    """
+    parts = []
+    for table, id_col in RECORD_IDS.items():
+        per_id = restrict_to_cohort(cdm[table], members).groupBy(id_col).agg(_n("_copies"))
+        parts.append(per_id.agg(
+            F.lit(table).alias("source_table"),
+            F.count(F.lit(1)).cast("long").alias("n_records"),
+            F.sum("_copies").cast("long").alias("n_rows"),
+            F.count(F.when(F.col("_copies") > 1, 1)).cast("long").alias("n_repeated_ids"),
+            F.sum(F.col("_copies") - 1).cast("long").alias("n_extra_rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---- hospital tables -----------------------------------------------------------------------------
 
 def hesin_index_mismatch(hesin: DataFrame) -> DataFrame:
