@@ -25,17 +25,14 @@ def extract_release(spark: SparkSession, root: str, run_date: dt.date | None = N
     """Write the seven target tables as CSV under ``<release_root>/<yyyyMMdd>/<name>`` and
     return their shapes, counted from the written files.
 
-    The two diagnosis tables share one computation of the visit-linked candidate rows.
+    The two diagnosis tables share one computation of the visit-linked candidate rows
+    (:func:`extract_tables`).
 
     A rerun on the same day replaces that day's tables; other days' folders are not touched.
     """
     cdm, members = open_dataset(spark, root)
     release_root = release_root or output_dir(spark, root, "releases")
     tables = extract_tables(cdm, members, array_cohort(cdm, members))
-    # Both diagnosis tables from one stored pass over the conditions and their joins.
-    candidates = materialize(clinical.diagnosis_candidates(cdm, members, "all"))
-    tables["hesin_diag_cancer"], tables["hesin_diag_non_cancer"] = \
-        clinical.split_diagnoses(candidates)
     written = {}
     for name, df in tables.items():
         path = export_snapshot(df, release_root, name, run_date)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ehr_harmonize.jobs._common import open_dataset
 from ehr_harmonize.operators.ordinals import assign_batches
 from ehr_harmonize.plans import clinical, reports, survey
+from ehr_harmonize.session import materialize
 from ehr_harmonize.sources.cdm import load_cdm
 
 
@@ -175,13 +176,19 @@ def table_shapes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_tables(cdm, members, array_members) -> dict[str, DataFrame]:
-    """The seven target tables of one extraction, by query name."""
+    """The seven target tables of one extraction, by query name.
+
+    Both diagnosis tables come from one stored computation of the visit-linked candidates, so
+    the condition table and its joins are read once for the two.
+    """
+    candidates = materialize(clinical.diagnosis_candidates(cdm, members, "all"))
+    cancer, non_cancer = clinical.split_diagnoses(candidates)
     return {
         "person_extract": clinical.person_table(cdm, members),
         "gp_clinical_extract": clinical.gp_clinical(cdm, members),
         "hesin_episodes": clinical.hesin(cdm, members),
-        "hesin_diag_cancer": clinical.hesin_diag(cdm, members, "cancer"),
-        "hesin_diag_non_cancer": clinical.hesin_diag(cdm, members, "non_cancer"),
+        "hesin_diag_cancer": cancer,
+        "hesin_diag_non_cancer": non_cancer,
         "hesin_oper": clinical.hesin_oper(cdm, members),
         "death_extract": clinical.death_table(cdm, array_members),
     }
