@@ -9,8 +9,11 @@ The pipeline stays long - one row per respondent and answer slot - until the las
 3. :func:`code_answers` codes each lower-cased term by the illness dictionary, else by a synonym,
    else keeps the text.
 4. :func:`illness_entries` and :func:`cancer_entries` split the coded answers into the non-cancer
-   illnesses (fields 20002/20008) and the cancers (fields 40006/40005), packed left.
-5. :func:`min_data` spreads them into the wide per-respondent table.
+   illnesses (fields 20002/20008) and the cancers (fields 40006/40005), numbered 1..m in slot
+   order (packed left).
+5. :func:`min_data` builds the wide per-respondent table from one aggregation of the coded
+   answers per respondent (:func:`respondent_blocks`), which holds the same entries as the long
+   forms, and spreads it into columns.
 
 The three lookups are caller-supplied tables with an explicit position (line number). Each is
 reduced to one row per term before joining, so matching never adds rows.
