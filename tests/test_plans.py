@@ -105,3 +105,35 @@ def test_cohort_attrition_ends_at_the_cohorts(spark):
     assert steps[4][2] == array_cohort(cdm, members).count()
     assert steps[0][2] == cdm["person"].select("person_id").distinct().count()
     assert all(prev[2] - cur[2] == cur[3] for prev, cur in zip(steps, steps[1:]))
+
+
+def test_coded_fields_equal_slotted_answers(spark):
+    tables = survey.SurveyTables.from_cdm(open_dataset(spark, dataset("odd"))[0])
+    wide = {r["eid"]: r.asDict() for r in survey.coded_fields(tables.coded).collect()}
+    slots = {}
+    for r in tables.coded.select("eid", "slot", "value").collect():
+        slots.setdefault(r["eid"], {})[r["slot"]] = r["value"]
+    width = max(k for entries in slots.values() for k in entries)
+    assert set(wide) == set(slots)
+    for eid, row in wide.items():
+        assert row == {"eid": eid, **{f"20002-0.{k}": slots[eid].get(k)
+                                      for k in range(1, width + 1)}}, eid
+
+
+def test_min_data_with_person_keeps_each_cohort_member_once(spark):
+    cdm, members = open_dataset(spark, dataset("odd"))
+    tables = survey.SurveyTables.from_cdm(cdm)
+    person = clinical.person_table(cdm, members)
+    got = survey.min_data_with_person(tables, person)
+    wide = {r["eid"]: r.asDict() for r in survey.min_data(tables).collect()}
+    people = {r["person_id"]: r.asDict() for r in person.collect()}
+    fields = [c for c in got.columns if c not in person.columns and c != "eid"]
+    assert got.columns == ["eid", *[c for c in person.columns if c != "person_id"], *fields]
+    rows = got.collect()
+    assert sorted(r["eid"] for r in rows) == sorted(people)
+    for r in rows:
+        row = r.asDict()
+        demo = {k: v for k, v in people[row["eid"]].items() if k != "person_id"}
+        assert {k: row[k] for k in demo} == demo
+        survey_part = wide.get(row["eid"], {})
+        assert {f: row[f] for f in fields} == {f: survey_part.get(f) for f in fields}
