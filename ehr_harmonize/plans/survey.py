@@ -211,12 +211,17 @@ class SurveyTables:
 # ---- wide layout ---------------------------------------------------------------------------------
 
 def coded_fields(coded: DataFrame, width: int | None = None) -> DataFrame:
-    """Coded answers spread to ``eid, 20002-0.1 .. 20002-0.W`` by slot (no removal)."""
-    grouped = collect_by_index(coded, "eid", "slot", ["value"], "answers")
+    """Coded answers spread to ``eid, 20002-0.1 .. 20002-0.W`` by slot (no removal).
+
+    One aggregation per respondent collects the values in slot order as a flat array, so each
+    wide column is a plain ``get``; when W is measured, the arrays are checkpointed first.
+    """
+    grouped = collect_by_index(coded, "eid", "slot", ["value"], "_answers").select(
+        "eid", F.transform("_answers", lambda a: a["value"]).alias("answers"))
     grouped = checkpoint_if(grouped, width is None)
     width = width or max_width(grouped.select(F.size("answers").alias("n")), "n")
     return grouped.selectExpr(width_guard("eid", "answers", width),
-                              *array_fields("answers", "value", fld.ILLNESS_CODE, width))
+                              *array_fields("answers", None, fld.ILLNESS_CODE, width))
 
 
 def checkpoint_if(df: DataFrame, needed: bool) -> DataFrame:
