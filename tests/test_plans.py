@@ -137,3 +137,22 @@ def test_min_data_with_person_keeps_each_cohort_member_once(spark):
         assert {k: row[k] for k in demo} == demo
         survey_part = wide.get(row["eid"], {})
         assert {f: row[f] for f in fields} == {f: survey_part.get(f) for f in fields}
+
+
+def test_ranked_tables_rank_their_stored_input(spark):
+    """With shuffle joins (no broadcast), the ranking reads the stored join result only, instead of
+    scanning and joining the record tables again for its second read."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        cdm, members = open_dataset(spark, dataset("sf0.001"))
+        gp = clinical.gp_clinical(cdm, members)
+        for name, df in (("diag", clinical.hesin_diag(cdm, members, "cancer")),
+                         ("oper", clinical.hesin_oper(cdm, members)),
+                         ("ctv3", recode.gp_clinical_ctv3(gp, cdm["ctv3_crosswalk"]))):
+            plan = _plan(df)
+            assert "Scan parquet" not in plan, name
+            assert "Scan ExistingRDD" in plan, name
+    finally:
+        spark.conf.set(key, before)
