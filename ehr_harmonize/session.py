@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +76,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return a reader of the stored rows.
+
+    Unlike :func:`materialize` the copy is columnar and compressed, so later steps read only the
+    columns they need; the order of its rows is not kept.
+    """
+    spark = df.sparkSession
+    path = shared_dir(spark, "stored", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
