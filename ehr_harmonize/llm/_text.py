@@ -82,12 +82,12 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str,
 
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and number per row of the unbroken runs of ``inside`` that stay in one row."""
-    edge = np.empty(len(inside) + 1, bool)
-    edge[0] = True
-    edge[1:] = ~inside
-    edge[offsets] = True
-    starts = np.flatnonzero(inside & edge[:-1])
-    ends = np.flatnonzero(inside & edge[1:]) + 1
+    border = np.zeros(len(inside) + 1, bool)
+    border[offsets] = True
+    border[1:-1] |= inside[1:] != inside[:-1]
+    border[[0, -1]] = True
+    starts = np.flatnonzero(inside & border[:-1])
+    ends = np.flatnonzero(inside & border[1:]) + 1
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ehr_harmonize.llm import bpe, exact_duplicates as exact, url_filter
+from ehr_harmonize.llm import bpe, decontamination, exact_duplicates as exact, line_dedup
+from ehr_harmonize.llm import near_duplicates as near, toxicity, url_filter
 
 # Spanish pages and the first English ones of one site are blocked within an allowed domain.
 URL_RULES = [
@@ -40,3 +41,30 @@ def filter_urls(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the document that stands for all texts equal to its own."""
     return exact.exact_duplicates(_table(spark, root, "documents"))
+
+
+def drop_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines counted and dropped in each document, and a digest of the text that is left."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.drop_common_lines(documents).select(
+        "doc_id", "n_lines", "n_dropped",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def grade_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.fit(documents, _table(spark, root, "labels"), grade="toxic")
+    return toxicity.grade_severity(documents, model).drop("text")
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark passages that every document holds."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(documents, _table(spark, root, "benchmark"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near.near_duplicates(_table(spark, root, "documents")).drop("document")
