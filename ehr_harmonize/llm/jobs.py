@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehr_harmonize.llm import bpe, decontamination, exact_duplicates as exact, line_dedup
-from ehr_harmonize.llm import near_duplicates as near, toxicity, url_filter
+from ehr_harmonize.llm import near_duplicates as near, repeated_passages, toxicity, url_filter
 
 # Spanish pages and the first English ones of one site are blocked within an allowed domain.
 URL_RULES = [
@@ -68,3 +68,10 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near.near_duplicates(_table(spark, root, "documents")).drop("document")
+
+
+def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words counted and removed in each document, and a digest of the words that are left."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    return repeated_passages.cut_repeated_passages(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
