@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ehr_harmonize.llm import bpe, decontamination, exact_duplicates as exact, line_dedup
+from ehr_harmonize.llm import backoff_scores, bpe, decontamination, exact_duplicates as exact
+from ehr_harmonize.llm import line_dedup
 from ehr_harmonize.llm import near_duplicates as near, repeated_passages, toxicity, url_filter
 
 # Spanish pages and the first English ones of one site are blocked within an allowed domain.
@@ -75,3 +76,8 @@ def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents").select("doc_id", "text")
     return repeated_passages.cut_repeated_passages(documents).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_wording(spark: SparkSession, root: str) -> DataFrame:
+    """How usual every document's wording is among the other documents."""
+    return backoff_scores.backoff_scores(_table(spark, root, "documents"))
