@@ -70,7 +70,7 @@ def fit(documents: DataFrame, grades: DataFrame, key: str = "doc_id", text: str
     """Fit the model to graded documents (grades 0, 1, 2, ...; NULL keys and grades are left out).
 
     At most ``sample_size`` graded documents are used, those with the smallest hash of the key,
-    so the driver's share is bounded. Words count if at least ``min_texts`` of these texts hold
+    so what the driver and the join hold is bounded. Words count if at least ``min_texts`` of these texts hold
     them and their link with the grade is ``min_evidence`` standard errors from chance. Texts that
     share their three smallest word hashes are near copies and share one text's say. Where all grades
     are 0 or 1, those of 1 that hold more telling words than the median become 2, so that severity
@@ -80,7 +80,7 @@ def fit(documents: DataFrame, grades: DataFrame, key: str = "doc_id", text: str
               .dropna().orderBy(F.xxhash64("key"), "key", "grade").limit(sample_size)
               .groupBy("key").agg(F.max("grade").alias("grade")))
     texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = (texts.join(chosen, "key").select("grade", "text")
+    rows = (texts.join(F.broadcast(chosen), "key").select("grade", "text")
             .mapInArrow(_sample_words, "grade int, words binary").limit(2 * sample_size).collect())
     if not rows:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, 30.0))
