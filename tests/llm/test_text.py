@@ -57,7 +57,8 @@ def test_the_longest_rule_decides(spark):
 
 def test_leaks_with_edits_are_found_and_others_are_not(spark):
     item = llm_rows.words(50, 40)
-    edited = item.replace(" ", "\n", 3)[:100] + "Q" + item[101:]
+    at = item.index("a", 100)
+    edited = item[:at].replace(" ", "\n", 3) + "q" + item[at + 1:]
     far = " ".join(reversed(item.split()))
     rows = [(1, llm_rows.words(51, 50) + " " + item.replace("a", "A").replace("é", "É") + " end"), (2, "é " + edited), (3, far),
             (4, item[: len(item) // 2]), (5, None), (6, "")]
