@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from ehr_harmonize.sources.cdm import Cdm, load_cdm
 
 def dataset_tag(root: str) -> str:
     """A folder-safe name for a dataset root, so outputs of different datasets never collide."""
-    last = root.rstrip("/").rsplit("/", 1)[-1] or "dataset"
-    return re.sub(r"[^A-Za-z0-9._-]", "_", last)
+    root = root.rstrip("/")
+    last = re.sub(r"[^A-Za-z0-9._-]", "_", root.rsplit("/", 1)[-1] or "dataset")
+    return f"{last}-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
 
 
 def output_dir(spark: SparkSession, root: str, *parts: str) -> str:

@@ -13,7 +13,6 @@ from ehr_harmonize.jobs.reports import extract_tables
 from ehr_harmonize.operators.ordinals import assign_batches
 from ehr_harmonize.plans import clinical, reports
 from ehr_harmonize.plans.cohort import array_cohort
-from ehr_harmonize.session import materialize
 from ehr_harmonize.sources.files import read_csv
 from ehr_harmonize.sources.sinks import export_batches, export_snapshot, number_rows, write_csv
 
@@ -67,37 +66,52 @@ def numbered_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select("row_number", *DIAG_KEYS)
 
 
-def diag_restart_from_person(spark: SparkSession, root: str, start: int = 0) -> DataFrame:
-    """Resume the non-cancer diagnosis export from person id ``start``.
-
-    Indexes are per person, so the remaining persons' rows equal those of a full run. They are
-    written to their own ``from_<start>`` folder beside the earlier output; rerunning the same
-    restart replaces that folder only.
-    """
-    cdm, members = open_dataset(spark, root)
-    remaining = materialize(
-        clinical.hesin_diag(cdm, members, "non_cancer").filter(F.col("eid") >= start))
-    write_csv(remaining, output_dir(spark, root, "hesin_diag_non_cancer_runs", f"from_{start}"))
-    return remaining.select(*DIAG_KEYS)
+def _remaining(members: DataFrame, size: int, from_batch: int) -> tuple[DataFrame, DataFrame]:
+    """The cohort's (eid, batch) table, and the members of the batches still to do."""
+    batches = assign_batches(members, "person_id", size)
+    left = batches.filter(F.col("batch") >= from_batch).select("person_id")
+    return (batches.withColumnRenamed("person_id", "eid"),
+            members.join(left, "person_id", "left_semi") if from_batch else members)
 
 
-def diag_batched_export(spark: SparkSession, root: str, size: int = 1000,
-                        from_batch: int = 0) -> DataFrame:
-    """Export the non-cancer diagnosis table in cohort person batches, restartable by batch."""
+def _export_diagnoses(spark: SparkSession, root: str, size: int, from_batch: int,
+                      path: str | None) -> DataFrame:
     cdm, members = open_dataset(spark, root)
-    diag = clinical.hesin_diag(cdm, members, "non_cancer").select(*DIAG_KEYS)
-    batches = assign_batches(members, "person_id", size).withColumnRenamed("person_id", "eid")
-    return export_batches(diag, output_dir(spark, root, "hesin_diag_non_cancer_batches"), "eid",
+    batches, remaining = _remaining(members, size, from_batch)
+    return export_batches(clinical.hesin_diag(cdm, remaining, "non_cancer"),
+                          path or output_dir(spark, root, "hesin_diag_non_cancer_batches"), "eid",
                           size, from_batch, batches=batches, spread=["ins_index", "arr_index"])
 
 
+def diag_restart_from_person(spark: SparkSession, root: str, start: int = 0, size: int = 1000,
+                             path: str | None = None) -> DataFrame:
+    """Resume the batched non-cancer diagnosis export from person id ``start``.
+
+    The batch that holds this person and all later ones are computed again and replaced in the
+    same output, so nobody is there twice; earlier persons are not read. Returns the rows from
+    ``start`` on, which equal those of a full run, since indexes are per person.
+    """
+    _, members = open_dataset(spark, root)
+    before = members.filter(F.col("person_id") < start).select("person_id").distinct().count()
+    return _export_diagnoses(spark, root, size, before // size, path).filter(
+        F.col("eid") >= start).select(*DIAG_KEYS)
+
+
+def diag_batched_export(spark: SparkSession, root: str, size: int = 1000, from_batch: int = 0,
+                        path: str | None = None) -> DataFrame:
+    """Export the non-cancer diagnosis table in cohort person batches, restartable by batch.
+
+    The files hold all its columns; the keys, the code and the batch are returned.
+    """
+    return _export_diagnoses(spark, root, size, from_batch, path).select(*DIAG_KEYS, "batch")
+
+
 def gp_clinical_batched_export(spark: SparkSession, root: str, size: int = 1000,
-                               from_batch: int = 0) -> DataFrame:
+                               from_batch: int = 0, path: str | None = None) -> DataFrame:
     """Export the GP clinical table in cohort person batches, restartable by batch."""
     cdm, members = open_dataset(spark, root)
-    gp = clinical.gp_clinical(cdm, members)
-    batches = assign_batches(members, "person_id", size).withColumnRenamed("person_id", "eid")
-    rows = export_batches(gp, output_dir(spark, root, "gp_clinical_batches"), "eid", size,
+    batches, remaining = _remaining(members, size, from_batch)
+    rows = export_batches(clinical.gp_clinical(cdm, remaining),
+                          path or output_dir(spark, root, "gp_clinical_batches"), "eid", size,
                           from_batch, batches=batches, spread=["event_date", "read_3"])
     return rows.select("eid", "data_provider", "event_date", "read_2", "read_3", "batch")
-

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from ehr_harmonize.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
+# False in the row that holds the place of a bucket without rows: only buckets that are written to
+# are replaced, so one that has become empty needs a row.
+LIVE = "_live"
 DEFAULT_BUCKETS = 64
 
 
@@ -34,12 +37,13 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, key: str | list[str]) ->
 def write_bucketed(df: DataFrame, path: str, person: str,
                    buckets: int = DEFAULT_BUCKETS) -> None:
     """Store ``df`` partitioned by person bucket, replacing the whole table."""
-    (df.withColumn(BUCKET, person_bucket(person, buckets))
+    (df.withColumns({LIVE: F.lit(True), BUCKET: person_bucket(person, buckets)})
      .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The rows of a stored table with their bucket."""
+    return spark.read.parquet(path).filter(LIVE).drop(LIVE)
 
 
 def replace_persons(spark: SparkSession, path: str, person: str, touched: DataFrame,
@@ -55,7 +59,9 @@ def replace_persons(spark: SparkSession, path: str, person: str, touched: DataFr
     kept = (stored.join(buckets_hit, BUCKET, "left_semi")
             .join(ids, person, "left_anti").select(*stored.columns))
     fresh = recomputed.withColumn(BUCKET, person_bucket(person, buckets)).select(*stored.columns)
-    new_content = kept.unionByName(fresh)
+    places = buckets_hit.withColumn(LIVE, F.lit(False))
+    new_content = (kept.unionByName(fresh).withColumn(LIVE, F.lit(True))
+                   .unionByName(places, allowMissingColumns=True))
     ensure_checkpoint_dir(spark)
     # Materialise the new bucket contents, cutting the plan's dependency on the stored files.
     new_content = new_content.checkpoint(eager=True)

@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ehr_harmonize.operators.ordinals import assign_batches, global_ordinal
@@ -87,8 +88,8 @@ def export_batches(df: DataFrame, path: str, key: str, size: int = 1000, from_ba
     """Write one CSV output per batch of persons (``<path>/batch=<n>``), restartable.
 
     Batches cut the distinct ``key`` values in ascending order (or come from ``batches``, a
-    (key, batch) table). Only batches ``>= from_batch`` are written; dynamic partition overwrite
-    replaces exactly those folders and leaves earlier batches as they were. Rows are
+    (key, batch) table). All batches ``>= from_batch`` are replaced, those that have no rows any
+    more included; earlier batches are left as they were. Rows are
     range-partitioned by (batch, key, *spread) before writing, so each task writes few batch
     folders and a person with very many rows is split over tasks by the ``spread`` columns.
     Returns the written rows with their batch number, read from the copy stored before writing so
@@ -100,4 +101,18 @@ def export_batches(df: DataFrame, path: str, key: str, size: int = 1000, from_ba
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(name)
      .csv(path))
+    current = rows.select(name).distinct()
+    for (batch,) in _stored_batches(rows, path, name, from_batch).join(current, name, "left_anti").collect():
+        _writer(rows.drop(name).limit(0)).csv(f"{path}/{name}={batch}")
     return rows
+
+
+def _stored_batches(like: DataFrame, path: str, name: str, from_batch: int) -> DataFrame:
+    """Numbers of the batches with rows under ``path``, from ``from_batch`` on."""
+    try:
+        stored = like.sparkSession.read.option("header", True).schema(like.schema).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return like.select(name).limit(0)
+    return stored.filter(F.col(name) >= from_batch).select(name).distinct()

@@ -17,12 +17,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from ehr_harmonize import schemas
 from ehr_harmonize.plans import clinical, survey
-from ehr_harmonize.sources.cdm import Cdm
+from ehr_harmonize.sources.cdm import Cdm, table_path as path_of
 
 BUCKET = "_bucket"
 
@@ -30,21 +29,29 @@ BUCKET = "_bucket"
 def stream_table(spark: SparkSession, folder: str, name: str,
                  schema: StructType | None = None, pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of one table in ``folder``.
+    """A streaming DataFrame over one table in ``folder``.
 
-    ``pattern`` (default ``<name>.parquet``) selects the table's files; new matching files are
-    picked up as they arrive.
+    The table is ``<name>.parquet``, a file or a folder of part files, or with ``pattern`` all
+    matching files in ``folder`` itself. New files are picked up as they arrive.
     """
     schema = schema or schemas.INPUTS[name]
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", pattern or f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    # A stream takes a plain path for a folder; as a pattern it can also be a single file.
+    return reader.parquet(path_of(folder, name)[:-1] + "[t]")
+
+
+def create_result(spark: SparkSession, path: str, schema: StructType, *partitions: str) -> None:
+    """Make the result's folder, so that a stream without any row leaves an empty table."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def run_append(df: DataFrame, table_path: str, checkpoint: str) -> None:
     """Run a stateless stream until all available input is consumed, appending to Parquet."""
+    create_result(df.sparkSession, table_path, df.schema)
     query = (df.writeStream.format("parquet")
              .option("checkpointLocation", checkpoint)
              .outputMode("append")
@@ -54,11 +61,8 @@ def run_append(df: DataFrame, table_path: str, checkpoint: str) -> None:
 
 
 def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored result of a stream; empty with ``schema`` if nothing was ever written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """The stored result of a stream."""
+    return spark.read.schema(schema).parquet(path)
 
 
 # ---- stateless extracts --------------------------------------------------------------------------
@@ -130,13 +134,14 @@ def rerank_stream(records: DataFrame, rebuild: Callable[[DataFrame], DataFrame],
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(table_path))
 
+    stored_schema = StructType([*out_schema.fields, StructField(BUCKET, IntegerType())])
+    create_result(spark, table_path, stored_schema, BUCKET)
     query = (records.writeStream.foreachBatch(upsert)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_result(spark, table_path,
-                       StructType(out_schema.fields).add(BUCKET, IntegerType())).drop(BUCKET)
+    return read_result(spark, table_path, stored_schema).drop(BUCKET)
 
 
 def death_stream(cdm: Cdm, deaths: DataFrame, array_members: DataFrame, table_path: str,
