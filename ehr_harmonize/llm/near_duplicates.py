@@ -7,8 +7,10 @@ similarity of their shingles. Arrivals come in order of time, so a shingle is do
 one is later than all that the registers hold.
 
 Documents that agree in all registers of a band meet in a bucket. No bucket is expanded into all
-its pairs: members are compared with a few of the most central documents in it, those that meet the
-most others. In a large group of copies these are the originals, which link the rest.
+its pairs: members are first compared with a few of the most central documents in it, those that meet
+the most others. In a large group of copies these are the originals, which link the rest. Buckets
+whose members are still in different groups go on for as many rounds as it takes, so every pair that
+meets in a bucket is either compared or already in one group.
 """
 
 from __future__ import annotations
@@ -141,28 +143,63 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _links(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Verified links between different texts."""
+def _members(sketches: DataFrame) -> DataFrame:
+    """Every bucket of several different texts, a row per member, and how many others it meets."""
     nodes = sketches.filter(F.size("bands") > 0).groupBy("node").agg(F.first("bands").alias("bands"))
     buckets = store(nodes.select("node", F.explode("bands").alias("bucket")))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = store(buckets.join(shared, "bucket"))
-    rank = members.groupBy("node").agg(F.sum("n").alias("met"))
-    salt = F.pmod(F.xxhash64("node", "bucket"), F.lit(PIVOTS))
-    pivots = (members.join(rank, "node").groupBy("bucket", salt.alias("salt"))
-              .agg(F.max(F.struct("met", "node")).alias("top"))
-              .select("bucket", F.col("top.node").alias("pivot")))
-    pairs = store(members.join(pivots, "bucket").filter("node != pivot")
-                  .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-                  .distinct())
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return members.drop("n").join(members.groupBy("node").agg(F.sum("n").alias("met")), "node")
+
+
+def _unsettled(members: DataFrame, components: DataFrame | None) -> DataFrame:
+    """The members of buckets that hold more than one component, with their component's size there."""
+    if components is None:
+        return members.select("bucket", "node", "met", F.col("node").alias("component"),
+                              F.lit(1).cast("long").alias("n"))
+    labelled = members.select("bucket", "node", "met").join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.count("*").alias("parts")).filter("parts > 1")
+    return labelled.join(sizes.join(mixed.select("bucket"), "bucket"), ["bucket", "component"])
+
+
+def _components(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``component`` of all texts that have a near copy with other words.
+
+    A round compares some pivots of each bucket with all members in other components. After that a
+    pivot has nothing left to be compared with there and leaves the bucket. The number of pivots
+    doubles from round to round, and the smallest components provide them first.
+    """
+    members = store(_members(sketches))
     one_each = sketches.groupBy("node").agg(F.min("document").alias("document"))
-    wanted = one_each.join(needed, "node", "left_semi")
+    wanted = one_each.join(members.select("node").distinct(), "node", "left_semi")
     sets = store(texts.select("document", "text").join(wanted, "document")
                  .mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"]))
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .mapInArrow(_similar(threshold), "a long, b long"))
+    set_a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
+    set_b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
+    links = components = None
+    n_pivots = PIVOTS
+    while True:
+        members = store(_unsettled(members, components))
+        if components is not None and members.isEmpty():
+            return components
+        salt = F.pmod(F.xxhash64("node", "bucket"), F.lit(n_pivots))
+        pivots = store(members.groupBy("bucket", salt.alias("salt"))
+                       .agg(F.max(F.struct(-F.col("n"), "met", "node", "component")).alias("top"))
+                       .select("bucket", F.col("top.node").alias("pivot"),
+                               F.col("top.component").alias("other")))
+        pairs = (members.join(pivots, "bucket").filter("component != other")
+                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+                 .distinct())
+        found = store(pairs.join(set_a, "a").join(set_b, "b")
+                      .mapInArrow(_similar(threshold), "a long, b long"))
+        if components is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected(links)
+        done = pivots.select("bucket", F.col("pivot").alias("node"))
+        members = members.join(done, ["bucket", "node"], "left_anti")
+        n_pivots *= 2
 
 
 def _identity(key: str, text: str) -> Column:
@@ -185,7 +222,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     kind = dict(texts.dtypes)["key"]
     sketches = store(texts.mapInArrow(
         _sketch, f"row long, key {kind}, document long, node long, bands array<long>"))
-    components = connected(_links(texts, sketches, threshold))
+    components = _components(texts, sketches, threshold)
     rows = (sketches.join(components, "node", "left")
             .select("row", "key", "document", F.size("bands").alias("n"),
                     F.coalesce("component", "node").alias("component")))
