@@ -27,7 +27,7 @@ from ehr_harmonize.session import store
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
-PIVOTS = 4
+PIVOTS, GROWTH = 4, 8
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,8 +168,9 @@ def _components(texts: DataFrame, sketches: DataFrame, threshold: float) -> Data
     """``node`` and ``component`` of all texts that have a near copy with other words.
 
     A round compares some pivots of each bucket with all members in other components. After that a
-    pivot has nothing left to be compared with there and leaves the bucket. The number of pivots
-    doubles from round to round, and the smallest components provide them first.
+    pivot has nothing left to be compared with there and leaves the bucket. Each round takes
+    eight times as many pivots as the last, so the number of rounds grows with the logarithm of the
+    largest bucket, and the smallest components provide them first.
     """
     members = store(_members(sketches))
     one_each = sketches.groupBy("node").agg(F.min("document").alias("document"))
@@ -199,7 +200,7 @@ def _components(texts: DataFrame, sketches: DataFrame, threshold: float) -> Data
             components = connected(links)
         done = pivots.select("bucket", F.col("pivot").alias("node"))
         members = members.join(done, ["bucket", "node"], "left_anti")
-        n_pivots *= 2
+        n_pivots *= GROWTH
 
 
 def _identity(key: str, text: str) -> Column:
