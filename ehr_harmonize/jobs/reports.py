@@ -16,6 +16,11 @@ def _hesin(spark: SparkSession, root: str) -> DataFrame:
     return clinical.hesin(cdm, members)
 
 
+def _episode_rows(spark: SparkSession, root: str) -> DataFrame:
+    cdm, members = open_dataset(spark, root)
+    return clinical.episode_rows(cdm, members)
+
+
 def _candidates(spark: SparkSession, root: str, which: str) -> DataFrame:
     cdm, members = open_dataset(spark, root)
     return clinical.diagnosis_candidates(cdm, members, which)
@@ -28,8 +33,10 @@ def person_batches(spark: SparkSession, root: str, size: int = 1000) -> DataFram
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The first six hospital episodes in person and index order."""
-    return reports.preview(_hesin(spark, root), ["eid", "ins_index"])
+    """The first six hospital episodes in person and index order; only their persons are ranked."""
+    cdm, members = open_dataset(spark, root)
+    first = reports.first_persons(clinical.episode_rows(cdm, members))
+    return reports.preview(clinical.hesin(cdm, first), ["eid", "ins_index"])
 
 
 def condition_icd10_map(spark: SparkSession, root: str) -> DataFrame:
@@ -68,18 +75,18 @@ def same_day_visit_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def length_of_stay_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Length-of-stay summary per admission year."""
-    return reports.length_of_stay_by_year(_hesin(spark, root))
+    return reports.length_of_stay_by_year(_episode_rows(spark, root))
 
 
 def approx_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of the stay per admission year."""
-    return reports.stay_quantiles(_hesin(spark, root))
+    return reports.stay_quantiles(_episode_rows(spark, root))
 
 
 def operations_per_code(spark: SparkSession, root: str) -> DataFrame:
     """In-visit operations per OPCS4 code."""
     cdm, members = open_dataset(spark, root)
-    return reports.operations_per_code(clinical.hesin_oper(cdm, members))
+    return reports.operations_per_code(clinical.operation_rows(cdm, members))
 
 
 def diagnosis_code_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +115,7 @@ def death_after_cancer(spark: SparkSession, root: str) -> DataFrame:
     from ehr_harmonize.plans.cohort import array_cohort
     cdm, members = open_dataset(spark, root)
     first = reports.first_cancer_diagnosis(clinical.diagnosis_candidates(cdm, members, "cancer"))
-    deaths = clinical.death_table(cdm, array_cohort(cdm, members))
+    deaths = clinical.death_rows(cdm, array_cohort(cdm, members))
     return reports.death_after_cancer(first, deaths)
 
 
@@ -172,7 +179,23 @@ def table_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Row and column counts of the seven extracted target tables."""
     from ehr_harmonize.plans.cohort import array_cohort
     cdm, members = open_dataset(spark, root)
-    return reports.table_shapes(extract_tables(cdm, members, array_cohort(cdm, members)))
+    return reports.table_shapes(unranked_tables(cdm, members, array_cohort(cdm, members)),
+                                clinical.TARGET_COLUMNS)
+
+
+def unranked_tables(cdm, members, array_members) -> dict[str, DataFrame]:
+    """The rows of the seven target tables without their ranks, for jobs that only count them."""
+    candidates = materialize(clinical.diagnosis_candidates(cdm, members, "all"))
+    cancer = clinical.is_cancer_code()
+    return {
+        "person_extract": clinical.person_table(cdm, members),
+        "gp_clinical_extract": clinical.gp_clinical(cdm, members),
+        "hesin_episodes": clinical.episode_rows(cdm, members),
+        "hesin_diag_cancer": candidates.filter(cancer),
+        "hesin_diag_non_cancer": candidates.filter(~cancer),
+        "hesin_oper": clinical.operation_rows(cdm, members),
+        "death_extract": clinical.death_rows(cdm, array_members),
+    }
 
 
 def extract_tables(cdm, members, array_members) -> dict[str, DataFrame]:
@@ -198,6 +221,6 @@ def cohort_data_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per cohort member: how many rows each extracted table and the survey hold."""
     from ehr_harmonize.plans.cohort import array_cohort
     cdm, members = open_dataset(spark, root)
-    tables = extract_tables(cdm, members, array_cohort(cdm, members))
+    tables = unranked_tables(cdm, members, array_cohort(cdm, members))
     answers = survey.current_conditions(cdm["ds_survey"])
     return reports.cohort_data_coverage(members, tables, answers)

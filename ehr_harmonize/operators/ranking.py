@@ -65,11 +65,12 @@ def rank_within(df: DataFrame, by: Sequence[str], key: str, order: Sequence[Colu
         _VALUE, F.coalesce(F.col(key), _sentinel(df, key)))
     group_cols = [*by, _IS_NULL, _VALUE]
     inner = Window.partitionBy(*group_cols).orderBy(*(list(order) or [F.lit(1)]))
-    rows = keyed.withColumn(_WITHIN, F.row_number().over(inner).cast("long"))
+    # Input that a join has already dealt by person would otherwise stay that way for the window.
+    rows = keyed.repartition(*group_cols).withColumn(_WITHIN, F.row_number().over(inner).cast("long"))
 
     null_order = F.col(_IS_NULL).desc() if nulls_first else F.col(_IS_NULL).asc()
     outer = Window.partitionBy(*by).orderBy(null_order, F.col(_VALUE).asc())
-    groups = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(_COUNT))
+    groups = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(_COUNT))
     groups = groups.select(
         *group_cols,
         F.row_number().over(outer).cast("long").alias("_rk_dense"),

@@ -68,26 +68,31 @@ def gp_clinical(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
         F.col("read_3"))
 
 
+def episode_rows(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
+    """One unranked row per cohort visit: (eid, visit_occurrence_id, epistart, epiend, speldur)."""
+    return restrict_to_cohort(cdm["visit_occurrence"], members).select(
+        F.col("person_id").alias("eid"), "visit_occurrence_id",
+        F.col("visit_start_date").alias("epistart"), F.col("visit_end_date").alias("epiend"),
+        days_between("visit_end_date", "visit_start_date").alias("speldur"))
+
+
 def hesin(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
     """One episode per cohort visit of any type.
 
     ``ins_index`` numbers a person's visits by start date (visit id breaks ties) while the number
     in ``dnx_hesin_id`` is the dense rank of the start date, so same-day visits share an id.
     """
-    visits = restrict_to_cohort(cdm["visit_occurrence"], members).select(
-        F.col("person_id").alias("eid"), "visit_occurrence_id", "visit_start_date",
-        "visit_end_date")
-    ranked = rank_within(visits, ["eid"], "visit_start_date",
+    ranked = rank_within(episode_rows(cdm, members), ["eid"], "epistart",
                          order=[F.col("visit_occurrence_id").asc()], dense="_day", row="ins_index")
     return ranked.select(
         composite_id("eid", "_day").alias("dnx_hesin_id"),
         F.col("eid"),
         F.col("ins_index"),
-        F.col("visit_start_date").alias("epistart"),
-        F.col("visit_end_date").alias("epiend"),
-        F.col("visit_start_date").alias("admidate"),
-        F.col("visit_end_date").alias("disdate"),
-        days_between("visit_end_date", "visit_start_date").alias("speldur"),
+        F.col("epistart"),
+        F.col("epiend"),
+        F.col("epistart").alias("admidate"),
+        F.col("epiend").alias("disdate"),
+        F.col("speldur"),
         null_of("long").alias("epidur"))
 
 
@@ -168,12 +173,10 @@ def rank_diagnoses(cand: DataFrame, stored: bool = True) -> DataFrame:
         null_of("string").alias("diag_icd10_nb"))
 
 
-def hesin_oper(cdm: Mapping[str, DataFrame], members: DataFrame,
-               stored: bool = True) -> DataFrame:
-    """Cohort procedures dated inside their own visit, with OPCS4 code and days around it.
+def operation_rows(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
+    """Cohort procedures dated inside their own visit, unranked, with OPCS4 code and days around it.
 
     A procedure whose concept is not an OPCS4 procedure keeps its row with NULL ``oper4``.
-    The linked procedures are stored before ranking (``stored=False`` keeps the plan lazy).
     """
     procs = restrict_to_cohort(cdm["procedure_occurrence"], members).select(
         "person_id", "visit_occurrence_id", "procedure_concept_id", "procedure_date")
@@ -183,8 +186,20 @@ def hesin_oper(cdm: Mapping[str, DataFrame], members: DataFrame,
     linked = link_visits(procs, visits, within=inside)
     coded = lookup_concept(linked, cdm["concept"], "procedure_concept_id",
                            {"oper4": "concept_code"}, vocabulary="OPCS4", domain="Procedure")
-    # Stored before ranking: the visit and vocabulary joins shuffle the procedure rows at scale.
-    ranked = rank_within(coded.withColumnRenamed("person_id", "eid"), ["eid"], "visit_start_date",
+    return coded.select(
+        F.col("person_id").alias("eid"), "visit_start_date", "visit_end_date", "procedure_date",
+        "oper4", days_between("procedure_date", "visit_start_date").alias("preopdur"),
+        days_between("visit_end_date", "procedure_date").alias("posopdur"))
+
+
+def hesin_oper(cdm: Mapping[str, DataFrame], members: DataFrame,
+               stored: bool = True) -> DataFrame:
+    """The operations table: :func:`operation_rows`, ranked by visit and position in the visit.
+
+    The rows are stored before ranking, as the visit and vocabulary joins shuffle the procedures at
+    scale (``stored=False`` keeps the plan lazy).
+    """
+    ranked = rank_within(operation_rows(cdm, members), ["eid"], "visit_start_date",
                          order=[F.col("procedure_date").asc(),
                                 F.col("oper4").asc_nulls_first(),
                                 F.col("visit_end_date").asc()],
@@ -195,7 +210,7 @@ def hesin_oper(cdm: Mapping[str, DataFrame], members: DataFrame,
         hesin_id.alias("dnx_hesin_id"),
         F.col("eid"),
         F.col("ins_index"),
-        days_between("procedure_date", "visit_start_date").alias("preopdur"),
+        F.col("preopdur"),
         F.col("arr_index"),
         null_of("long").alias("level"),
         F.col("procedure_date").alias("opdate"),
@@ -203,7 +218,7 @@ def hesin_oper(cdm: Mapping[str, DataFrame], members: DataFrame,
         null_of("string").alias("oper3_nb"),
         F.col("oper4"),
         null_of("string").alias("oper4_nb"),
-        days_between("visit_end_date", "procedure_date").alias("posopdur"))
+        F.col("posopdur"))
 
 
 def death_source_map(cdm: Mapping[str, DataFrame]) -> DataFrame:
@@ -212,18 +227,20 @@ def death_source_map(cdm: Mapping[str, DataFrame]) -> DataFrame:
                           keep_unknown=True)
 
 
-def death_table(cdm: Mapping[str, DataFrame], array_members: DataFrame) -> DataFrame:
-    """Deaths of the given members, once per mapped source of the death type (or once if none).
-
-    ``ins_index`` is the dense rank of the death date per person, NULL dates last.
-    """
+def death_rows(cdm: Mapping[str, DataFrame], array_members: DataFrame) -> DataFrame:
+    """Unranked deaths of the given members, once per mapped source of the type (or once if none)."""
     deaths = restrict_to_cohort(cdm["death"], array_members)
     sources = death_source_map(cdm)
     side = sources.select(F.col("concept_id_1").alias("_type"),
                           F.col("concept_name").alias("source"),
                           F.col("concept_code").alias("d_source"))
     joined = deaths.join(side, F.col("death_type_concept_id") == F.col("_type"), "left")
-    ranked = rank_within(joined.withColumnRenamed("person_id", "eid"), ["eid"], "death_date",
+    return joined.select(F.col("person_id").alias("eid"), "source", "d_source", "death_date")
+
+
+def death_table(cdm: Mapping[str, DataFrame], array_members: DataFrame) -> DataFrame:
+    """:func:`death_rows` with ``ins_index``, the dense rank of the person's death date, NULL last."""
+    ranked = rank_within(death_rows(cdm, array_members), ["eid"], "death_date",
                          nulls_first=False, dense="ins_index")
     return ranked.select("eid", "ins_index", "source", "d_source", "death_date")
 

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ehr_harmonize.functions.scalar import contains_ci, lower_term, starts_with_any
 from ehr_harmonize.operators.joins import MAPPED_FROM, restrict_to_cohort
@@ -122,9 +123,9 @@ def same_day_visit_groups(hesin: DataFrame) -> DataFrame:
             .filter(F.col("n_visits") >= 2))
 
 
-def length_of_stay_by_year(hesin: DataFrame) -> DataFrame:
+def length_of_stay_by_year(episodes: DataFrame) -> DataFrame:
     """Per admission year: episodes, episodes with an end, mean and max stay, same-day stays."""
-    return hesin.groupBy(F.year("epistart").alias("year")).agg(
+    return episodes.groupBy(F.year("epistart").alias("year")).agg(
         _n("episodes"),
         F.count("speldur").cast("long").alias("with_end"),
         F.avg("speldur").cast("double").alias("mean_speldur"),
@@ -276,14 +277,25 @@ def self_report_cancer_concordance(cancer: DataFrame, cancer_diag: DataFrame) ->
                          .alias("matched"))
 
 
-def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row and column counts of each named table, as one lazy union of counts."""
+def table_shapes(tables: Mapping[str, DataFrame],
+                 layouts: Mapping[str, StructType] | None = None) -> DataFrame:
+    """Row and column counts of each named table, as one lazy union of counts.
+
+    Where ``layouts`` names a table its columns are counted there, so unranked rows will do.
+    """
+    layouts = layouts or {}
     shapes = [df.agg(_n()).select(F.lit(name).alias("name"), "n_rows",
-                                  F.lit(len(df.columns)).cast("long").alias("n_cols"))
+                                  F.lit(len(layouts.get(name, df.schema))).cast("long").alias("n_cols"))
               for name, df in tables.items()]
     return reduce(DataFrame.unionByName, shapes)
 
 
+def first_persons(episodes: DataFrame, n: int = 6) -> DataFrame:
+    """The ``n`` smallest person ids with an episode; they hold the first ``n`` episodes."""
+    return (episodes.select(F.col("eid").alias("person_id")).distinct()
+            .orderBy("person_id").limit(n))
+
+
 def preview(df: DataFrame, keys: list[str], n: int = 6) -> DataFrame:
     """The first ``n`` rows in ``keys`` order (a distributed top-k)."""
     return df.orderBy(*keys).limit(n)

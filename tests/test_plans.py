@@ -9,6 +9,7 @@ import io
 from pyspark.sql import functions as F
 
 from conftest import dataset
+from ehr_harmonize.jobs import reports
 from ehr_harmonize.jobs._common import open_dataset
 from ehr_harmonize.plans import clinical, recode, survey
 
@@ -50,6 +51,28 @@ def test_windows_are_partitioned(spark):
         assert "SinglePartition" not in plan, name
 
 
+def test_persons_are_spread_before_their_rows_are_ranked(spark):
+    """With shuffle joins the cohort join deals visits by person; the window must not reuse that."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = _plan(clinical.hesin(*open_dataset(spark, dataset("sf0.001"))))
+    finally:
+        spark.conf.set(key, before)
+    window = plan.index("Window [row_number() windowspecdefinition(eid")
+    join = plan.index("LeftSemi", window)
+    assert "hashpartitioning(eid" in plan[window:join] and "_rk_value" in plan[window:join]
+    assert "REPARTITION_BY_COL" in plan[window:join]
+
+
+def test_counting_reports_rank_nothing(spark):
+    for job in (reports.length_of_stay_by_year, reports.approx_stay_quantiles,
+                reports.operations_per_code, reports.table_shapes, reports.cohort_data_coverage,
+                reports.death_after_cancer):
+        assert "_rk_" not in _plan(job(spark, dataset("sf0.001"))), job.__name__
+
+
 def test_survey_filter_reaches_the_scan(spark):
     cdm, _ = open_dataset(spark, dataset("sf0.001"))
     plan = _plan(survey.current_conditions(cdm["ds_survey"]))
