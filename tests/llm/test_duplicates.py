@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -44,14 +45,13 @@ def _shingles(text: str) -> set:
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_copies_are_the_connected_texts(spark):
-    df = llm_rows.documents(spark)
-    rows = llm_rows.known(df)
+def _near_groups(rows: list) -> tuple[Counter, int]:
+    """Key, smallest key and size of the group for every row, and the number of groups."""
     sets = [_shingles(t) for _, t in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and len(a & b) >= 0.8 * len(a | b):
+            if group[i] != group[j] and a and b and len(a & b) >= 0.8 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     members: dict[int, list] = {}
     for (key, _), g in zip(rows, group):
@@ -60,12 +60,40 @@ def test_near_copies_are_the_connected_texts(spark):
     for keys in members.values():
         none, first = min(keys)
         expected.update((None if n else k, None if none else first, len(keys)) for n, k in keys)
+    return expected, len(members)
+
+
+def test_near_copies_are_the_connected_texts(spark):
+    df = llm_rows.documents(spark)
+    expected, n_groups = _near_groups(llm_rows.known(df))
     got = near_duplicates(df).collect()
     assert Counter((r.doc_id, r.group_id, r.group_size) for r in got) == expected
-    assert sum(r.kept for r in got) == len(members)
+    assert sum(r.kept for r in got) == n_groups
     left = drop_near_duplicates(df)
     assert left.columns == df.columns
-    assert left.count() == len(members)
+    assert left.count() == n_groups
+
+
+@pytest.mark.parametrize("with_original", [True, False])
+def test_texts_around_a_crowd_of_near_copies_keep_their_own_links(spark, with_original):
+    """Many copies of a text differ a little from it, others too much, and some of those are copied."""
+    draw = random.Random(5)
+    original = [f"w{i}" for i in range(150)]
+    texts = [original] * with_original
+    for i in range(300):
+        changed = list(original)
+        for at in draw.sample(range(150), draw.choice([1, 2, 3, 5, 6, 7])):
+            changed[at] = f"x{i}-{at}"
+        texts.append(changed)
+        if i % 10 == 0:
+            again = list(changed)
+            again[draw.randrange(150)] = f"y{i}"
+            texts += [again, changed[: draw.choice([125, 140])]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    expected, n_groups = _near_groups(rows)
+    assert 20 < n_groups < 250
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.group_id, r.group_size) for r in got) == expected
 
 
 def test_components_of_a_long_chain(spark):
