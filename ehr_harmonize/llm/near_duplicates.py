@@ -6,6 +6,11 @@ register keeps the first one. Two documents agree in a register with the probabi
 similarity of their shingles. Arrivals come in order of time, so a shingle is done once its next
 one is later than all that the registers hold.
 
+Documents are linked by their sets of shingles, in which a line counts once however often it is
+repeated. So a document with repeated shingles has a second sketch in which all weigh the same; for the
+others both are equal. Registers of such sketches agree with just the similarity that links are
+judged by.
+
 Documents that agree in all registers of a band meet in a bucket. No bucket is expanded into all
 its pairs: members are first compared with a few of the most central documents in it, those that meet
 the most others. In a large group of copies these are the originals, which link the rest. Texts that
@@ -82,20 +87,29 @@ def signatures(items: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_rows:
     return (state & np.uint64(0xFFFFFFFF)).astype(np.uint64)
 
 
+def _bands(state: np.ndarray) -> np.ndarray:
+    """A hash for each band of each row's registers."""
+    values = state.reshape(-1, ROWS) + np.uint64(1) << np.uint64(8)
+    values[:, 0] += np.tile(np.arange(BANDS, dtype=np.uint64), len(state))
+    starts = np.arange(len(values)) * ROWS
+    return _text.range_hashes(values.reshape(-1), starts, starts + ROWS)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in _text.pieces(batches, "text", 2 << 20):
         hashes, rows, whole = shingles(piece.column("text"))
         items, rows, counts = distinct(hashes, rows)
-        state = signatures(items, rows, 1 + np.log(counts), piece.num_rows)
-        values = state.reshape(-1, ROWS) + np.uint64(1) << np.uint64(8)
-        values[:, 0] += np.tile(np.arange(BANDS, dtype=np.uint64), piece.num_rows)
-        starts = np.arange(len(values)) * ROWS
-        bands = _text.range_hashes(values.reshape(-1), starts, starts + ROWS).view(np.int64)
-        filled = np.bincount(rows, minlength=piece.num_rows) > 0
-        sizes = np.where(filled, BANDS, 0)
+        filled = np.unique(rows)
+        bands = _bands(signatures(items, rows, np.ones(len(items)), piece.num_rows)[filled])
+        repeating = np.unique(rows[counts > 1])
+        again = np.isin(rows, repeating)
+        weighted = signatures(items[again], np.searchsorted(repeating, rows[again]),
+                              1 + np.log(counts[again]), len(repeating))
+        bands, owners, _ = distinct(np.append(bands, _bands(weighted)),
+                                    np.repeat(np.append(filled, repeating), BANDS))
+        sizes = np.bincount(owners, minlength=piece.num_rows)
         lists = pa.ListArray.from_arrays(
-            pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
-            pa.array(bands.reshape(-1, BANDS)[filled].reshape(-1)))
+            pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(bands.view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [piece.column("row"), piece.column("key"), piece.column("document"),
              pa.array(whole.view(np.int64)), lists],

@@ -96,6 +96,17 @@ def test_texts_around_a_crowd_of_near_copies_keep_their_own_links(spark, with_or
     assert Counter((r.doc_id, r.group_id, r.group_size) for r in got) == expected
 
 
+def test_near_copies_that_repeat_a_line_more_often(spark):
+    """Pairs with set similarities of 0.82 and 1 that differ in how often a line occurs."""
+    rows = []
+    for i in range(0, 120, 2):
+        text, line = llm_rows.words(1000 + i, 60), llm_rows.words(1001 + i, 8)
+        few, many = [(0, 50), (2, 300)][i % 4 // 2]
+        rows += [(i, " ".join([text] + [line] * few)), (i + 1, " ".join([text] + [line] * many))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: i - i % 2 for i in range(120)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     labels = {r.node: r.component for r in connected(links).collect()}
