@@ -22,9 +22,11 @@ from ehr_harmonize.llm import _text
 from ehr_harmonize.session import store
 
 ANCHOR_WORDS = 6
-# A place is one number: 16 bits that tell rows with the same key apart, the first window's
-# position, and how many windows follow in a row. Places in one document sort by position.
-_POSITION, _COUNT = 1 << 8, 1 << 40
+# A place is one number: the first window's position, and how many windows follow in a row. Places
+# in one document sort by position. A document is known by its key and its twin, a hash of its text
+# that tells rows with the same key apart.
+_POSITION = 1 << 8
+_PLACE = ["key", "twin", "place"]
 _LAST_KEY = (1 << 63) - 1
 
 
@@ -48,12 +50,12 @@ def _anchor_rows(width: int):
         for piece in _text.pieces(batches, "text"):
             words, offsets = _text.word_hashes(*_text.utf8(piece.column("text")))
             anchors, paths, begin, counts, rows = _anchored(words, offsets, width)
-            twin = np.asarray(piece.column("twin"))[rows]
-            place = twin * _COUNT + (begin - offsets[rows]) * _POSITION + counts
+            place = (begin - offsets[rows]) * _POSITION + counts
+            rows = pa.array(rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors.view(np.int64)), pa.array(paths.view(np.int64)),
-                 piece.column("key").take(pa.array(rows)), pa.array(place)],
-                names=["anchor", "path", "key", "place"])
+                 piece.column("key").take(rows), piece.column("twin").take(rows), pa.array(place)],
+                names=["anchor", "path", *_PLACE])
 
     return run
 
@@ -69,12 +71,13 @@ def _window_rows(width: int):
             counts = place % _POSITION
             each = np.repeat(np.arange(len(place)), counts)
             step = np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
-            start = offsets[row[each]] + place[each] % _COUNT // _POSITION + step
+            start = offsets[row[each]] + place[each] // _POSITION + step
             single = place[each] - counts[each] + step * _POSITION + 1
+            rows = pa.array(row[each])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_text.range_hashes(words, start, start + width).view(np.int64)),
-                 piece.column("key").take(pa.array(row[each])), pa.array(single)],
-                names=["path", "key", "place"])
+                 piece.column("key").take(rows), piece.column("twin").take(rows), pa.array(single)],
+                names=["path", *_PLACE])
 
     return run
 
@@ -89,7 +92,7 @@ def _cut(width: int, text: str, names: list[str]):
                 n_words.append(len(words))
                 if runs.is_valid:
                     place = np.asarray(runs.values)
-                    begin = place % _COUNT // _POSITION
+                    begin = place // _POSITION
                     change = np.zeros(len(words) + 1, np.int64)
                     np.add.at(change, begin, 1)
                     np.add.at(change, begin + place % _POSITION + width - 1, -1)
@@ -107,16 +110,15 @@ def _cut(width: int, text: str, names: list[str]):
 
 def _later(rows: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
     """The first source of each group, and the rows that are not their group's first source."""
-    firsts = rows.groupBy(*by).agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
+    firsts = rows.groupBy(*by).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n"))
     repeated = firsts.filter("n > 1").select(*by, "first")
-    later = rows.join(repeated, by).filter(F.struct("key", "place") > F.col("first"))
-    return firsts, later.select("key", "place")
+    later = rows.join(repeated, by).filter(F.struct(*_PLACE) > F.col("first"))
+    return firsts, later.select(*_PLACE)
 
 
 def _runs(places: DataFrame) -> DataFrame:
     """The places of each document in one list, no longer than its text."""
-    return (places.groupBy("key", F.floor(F.col("place") / _COUNT).cast("long").alias("twin"))
-            .agg(F.collect_list("place").alias("runs")))
+    return places.groupBy("key", "twin").agg(F.collect_list("place").alias("runs"))
 
 
 def _order(key: str) -> Column:
@@ -137,10 +139,11 @@ def cut_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str =
         raise ValueError(f"a window has between {ANCHOR_WORDS + 1} and {_POSITION - 1} words")
     kept = documents.drop("n_words", "n_removed")
     field = next(f.name for f in kept.schema if f.name.lower() == text.lower())
-    twin = F.pmod(F.xxhash64(F.col(field)), F.lit(1 << 16))
+    twin = F.xxhash64(F.col(field))
     texts = kept.select(_order(key).alias("key"), twin.alias("twin"),
                         F.coalesce(F.col(field), F.lit("")).alias("text"))
-    anchors = texts.mapInArrow(_anchor_rows(window), "anchor long, path long, key long, place long")
+    anchors = texts.mapInArrow(
+        _anchor_rows(window), "anchor long, path long, key long, twin long, place long")
     again = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     rows = store(anchors.join(again, "anchor", "left_semi"))
 
@@ -148,7 +151,7 @@ def cut_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str =
     branching = firsts.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     apart = firsts.join(branching, "anchor", "left_semi").select("first.*")
     windows = store(texts.join(_runs(apart), ["key", "twin"])
-                    .mapInArrow(_window_rows(window), "path long, key long, place long"))
+                    .mapInArrow(_window_rows(window), "path long, key long, twin long, place long"))
     _, later_windows = _later(windows, ["path"])
 
     removed = _runs(later_paths.union(later_windows)).withColumnRenamed("runs", "_runs")

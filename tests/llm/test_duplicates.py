@@ -165,3 +165,15 @@ def test_passages_that_start_earlier_are_cut(spark, window):
             row = got[key, len(words)]
             assert row.n_removed == len(gone)
             assert row.text.encode() == b" ".join(w for i, w in enumerate(words) if i not in gone)
+
+
+def test_passages_are_cut_from_the_right_ones_of_many_rows_without_key(spark):
+    """Every second text starts with the same passage; the others have nothing in common."""
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(None, f"{passage} a{i}" if i % 2 else f"b{i} " * (i % 3 + 1)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(r.text for r in cut_repeated_passages(df).collect())
+    first = [t for t in got if t.startswith("p0 ")]
+    assert len(first) == 1
+    expected = Counter(f"a{i}" if i % 2 else " ".join([f"b{i}"] * (i % 3 + 1)) for i in range(4000))
+    assert got - Counter(first) == expected - Counter([first[0].split()[-1]])
