@@ -14,7 +14,7 @@ import pytest
 from ehr_harmonize.llm import bpe
 from ehr_harmonize.llm.backoff_scores import backoff_scores
 from ehr_harmonize.llm.decontamination import find_benchmark_passages
-from ehr_harmonize.llm.preference_chat import assemble, preference_turns
+from ehr_harmonize.llm.preference_chat import assemble, preference_pairs, preference_turns
 from ehr_harmonize.llm.toxicity import fit, grade_severity
 from ehr_harmonize.llm.url_filter import Rule, judge_urls
 
@@ -138,3 +138,24 @@ def test_shared_turns_are_rendered_once(spark):
     assert (got[2].prompt, got[2].chosen, got[2].rejected) == ("<|user|>\nsame\n", "", "")
     assert (got[3].prompt, got[3].chosen) == ("", "") and got[3].rejected
     assert preference_turns(*(spark.createDataFrame([], schema) for _ in range(2))).count() == 0
+
+
+@pytest.mark.parametrize("chunk_chars", [100, 1 << 22])
+def test_turns_with_the_same_number_all_stay(spark, chunk_chars):
+    """The chat turns are made up for this test; the first conversation is long and repeats numbers."""
+    schema = "conv_id long, turn long, role string, text string"
+    start = [(1, i // 3, "user", f"question {i:02}") for i in range(40)]
+    ends = [[(1, 20, "assistant", f"{side} {i:02}") for i in range(30)] for side in ("good", "bad")]
+    short = [(2, 0, "user", "q"), (2, 0, "assistant", "a")]
+    sides = [spark.createDataFrame(start + end + short, schema) for end in ends]
+    rows = preference_pairs(*sides, chunk_chars=chunk_chars).orderBy("conv_id", "chunk").collect()
+    chunks = [r for r in rows if r.conv_id == 1]
+    assert [r.chunk for r in chunks] == list(range(len(chunks)))
+    assert (len(chunks) > 10) == (chunk_chars == 100)
+    if chunk_chars == 100:
+        assert max(len(r.prompt + r.chosen + r.rejected) for r in chunks) < 130
+    assert "".join(r.prompt for r in chunks) == "".join(f"<|user|>\n{t}\n" for *_, t in start)
+    for side, end in zip(("chosen", "rejected"), ends):
+        assert "".join(r[side] for r in chunks) == "".join(f"<|assistant|>\n{t}\n" for *_, t in end)
+        assert sum(m.trained for r in chunks for m in r[f"{side}_mask"]) == 30
+    assert [r.prompt for r in rows if r.conv_id == 2] == ["<|assistant|>\na\n<|user|>\nq\n"]
