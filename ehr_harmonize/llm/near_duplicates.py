@@ -357,8 +357,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
                          threshold: float = 0.8) -> DataFrame:
-    """The documents without near copies: one row of each group, with all its columns."""
+    """The documents without near copies: one row of each group, with all its columns.
+
+    Every row without words stays, also if it repeats another one.
+    """
     kept = near_duplicates(documents, key, text, threshold).filter("kept").select(
         F.col("document").alias("_document"))
-    return (documents.withColumn("_document", _identity(key, text))
-            .join(kept, "_document", "left_semi").dropDuplicates(["_document"]).drop("_document"))
+    wordless = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
+    return (documents.withColumns({"_document": _identity(key, text),
+                                   "_alone": F.when(wordless, F.monotonically_increasing_id())})
+            .join(kept, "_document", "left_semi").dropDuplicates(["_document", "_alone"])
+            .drop("_document", "_alone"))

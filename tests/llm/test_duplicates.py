@@ -96,6 +96,12 @@ def test_texts_around_a_crowd_of_near_copies_keep_their_own_links(spark, with_or
     assert Counter((r.doc_id, r.group_id, r.group_size) for r in got) == expected
 
 
+def test_rows_without_words_are_nobodys_copies(spark):
+    rows = [(None, None)] * 3 + [(None, "")] * 2 + [(1, " \n")] * 2 + [(2, "one two")] * 2
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(llm_rows.known(left)) == Counter(rows[:-1])
+
+
 def test_near_copies_that_repeat_a_line_more_often(spark):
     """Pairs with set similarities of 0.82 and 1 that differ in how often a line occurs."""
     rows = []
