@@ -1,4 +1,4 @@
-"""How usual each document's wording is, by a stupid-backoff model of word pairs.
+"""How usual each document's wording is, by a stupid-backoff model of word sequences.
 
 The model's counts come from all documents, less the one being scored. The count tables are
 partitioned by the n-gram's hash. Documents are dealt into blocks of bounded size; a block asks each
@@ -17,25 +17,32 @@ from ehr_harmonize.llm import _text
 from ehr_harmonize.session import store
 
 # Text in a block, and in a partition of the count tables, in bytes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20  # divided by the order, since each order has n-grams of its own
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words, those of the pairs that each word ends (0 for a first word), offsets."""
+def _ngrams(column: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """For each length up to ``order`` the hashes of the n-grams that each word ends, the number of
+    words before it in its row, and the offsets of the rows.
+
+    Where a row has too few words before, the hash is that of the word itself.
+    """
     words, offsets = _text.word_hashes(*_text.utf8(column))
-    pairs = np.zeros(len(words), np.uint64)
-    pairs[1:] = _text.mix(words[:-1] * _PAIR + words[1:])
-    pairs[offsets[:-1][np.diff(offsets) > 0]] = 0
-    return words, pairs, offsets
+    before = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
+    grams = [words]
+    for n in range(1, order):
+        longer = words.copy()
+        longer[1:] = _text.mix(grams[-1][:-1] * _PAIR + words[1:])
+        grams.append(np.where(before >= n, longer, words))
+    return grams, before, offsets
 
 
-def _block_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _block_counts(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The different n-grams of a block in order, and how often each occurs."""
     found = []
     for piece in _text.pieces(iter(table.select(["text"]).to_batches()), "text"):
-        words, pairs, _ = _ngrams(piece.column("text"))
-        found += [words, pairs[pairs != 0]]
+        grams, before, _ = _ngrams(piece.column("text"), order)
+        found += [g[before >= n] for n, g in enumerate(grams)]
     hashes = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
     first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
     return hashes[first], np.diff(np.append(first, len(hashes)))
@@ -48,12 +55,12 @@ def _pack(hashes: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
             "counts": counts.astype(np.uint32).tobytes()}
 
 
-def _ask(partitions: int):
+def _ask(partitions: int, order: int):
     """One row for each partition of the count tables that a block needs."""
     step = (1 << 64) // partitions + 1
 
     def run(table: pa.Table) -> pa.Table:
-        hashes, counts = _block_counts(table)
+        hashes, counts = _block_counts(table, order)
         borders = np.array([i * step for i in range(partitions)], np.uint64)
         cuts = np.append(np.searchsorted(hashes, borders), len(hashes)).tolist()
         block = table.column("block")[0].as_py()
@@ -84,17 +91,17 @@ def _answer(table: pa.Table) -> pa.Table:
                      "totals": pa.array(packed, pa.binary())})
 
 
-def _score(backoff: float):
+def _score(backoff: float, order: int):
     """Sum the logarithms for each document, all but those of the corpus size."""
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         out = {"key": [], "n_words": [], "log_count": [], "n_backed_off": []}
-        hashes, _ = _block_counts(texts)
-        order = np.argsort(np.asarray(answers.column("part")))
+        hashes, _ = _block_counts(texts, order)
+        parts = np.argsort(np.asarray(answers.column("part")))
         packed = answers.column("totals").to_pylist()
-        totals = np.concatenate([np.frombuffer(packed[i], np.int64) for i in order]
+        totals = np.concatenate([np.frombuffer(packed[i], np.int64) for i in parts]
                                 or [np.zeros(0, np.int64)])
         for piece in _text.pieces(iter(texts.to_batches()), "text"):
-            words, pairs, offsets = _ngrams(piece.column("text"))
+            grams, before, offsets = _ngrams(piece.column("text"), order)
             sizes = np.diff(offsets)
             rows = np.repeat(np.arange(len(sizes)), sizes)
 
@@ -102,23 +109,25 @@ def _score(backoff: float):
                 """How often other documents hold each n-gram."""
                 place = np.searchsorted(hashes, grams)
                 key = rows * len(hashes) + place
-                order = np.argsort(key, kind="stable")
-                first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)[: len(key)])
+                by_key = np.argsort(key, kind="stable")
+                first = np.flatnonzero(np.append(True, np.diff(key[by_key]) != 0)[: len(key)])
                 own = np.empty(len(key), np.int64)
-                own[order] = np.repeat(np.diff(np.append(first, len(key))),
+                own[by_key] = np.repeat(np.diff(np.append(first, len(key))),
                                        np.diff(np.append(first, len(key))))
                 return totals[np.minimum(place, len(totals) - 1)] - own
 
-            if len(words):
-                single = others(words)
-                inner = pairs != 0
-                both = np.zeros(len(words), np.int64)
-                pairs[~inner] = words[~inner]
-                both = np.where(inner, others(pairs), 0)
-                seen = both > 0
-                before = np.append(1, single[:-1])
-                logs = np.where(seen, np.log(np.maximum(both, 1)) - np.log(np.maximum(before, 1)),
-                                np.log(np.maximum(single, 1)) + np.where(inner, np.log(backoff), 0))
+            if len(before):
+                shorter = others(grams[0])
+                logs, seen = np.log(np.maximum(shorter, 1)), np.zeros(len(before), bool)
+                for n, longer in enumerate(grams[1:], 1):
+                    inner = before >= n
+                    both = np.where(inner, others(longer), 0)
+                    found = both > 0
+                    context = np.append(1, shorter[:-1])
+                    logs = np.where(found, np.log(np.maximum(both, 1)) - np.log(np.maximum(context, 1)),
+                                    logs + np.where(inner, np.log(backoff), 0))
+                    seen |= found
+                    shorter = both
                 out["log_count"].append(np.bincount(rows, logs, len(sizes)))
                 out["n_backed_off"].append(np.bincount(rows, ~seen, len(sizes)).astype(np.int64))
             else:
@@ -133,26 +142,29 @@ def _score(backoff: float):
 
 
 def backoff_scores(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                   backoff: float = 0.4) -> DataFrame:
+                   backoff: float = 0.4, order: int = 3) -> DataFrame:
     """``n_words``, ``log_score`` (natural logarithm) and ``mean_log_score`` for every row.
 
-    A word scores the share of its predecessor's occurrences that it follows, counted in the other
-    documents. A pair that no other document holds falls back to ``backoff`` times the word's share
-    of all words, and a word unknown elsewhere counts as if it occurred once. A first word has no
-    predecessor and scores its own share. Words are what white space separates, as written. Texts
+    A word scores the share of the occurrences of the ``order - 1`` words before it that it follows,
+    counted in the other documents. If no other document holds that sequence, the word scores
+    ``backoff`` times what it does after one word less, down to its share of all words; a word
+    unknown elsewhere counts as if it occurred once. The first words of a text have fewer words
+    before them and start from those. Words are what white space separates, as written. Texts
     without words, NULL included, have the score 0 and no mean.
     """
+    if order < 1:
+        raise ValueError("the order is the length of the longest word sequence, at least 1")
     whole = F.coalesce(F.col(text), F.lit(""))
     size = documents.agg(F.sum(F.octet_length(whole))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    blocks = size * order // BLOCK_BYTES + 1
     texts = documents.select(F.col(key).alias("key"), whole.alias("text"),
                              F.pmod(F.xxhash64(F.col(key), whole), F.lit(blocks)).alias("block"))
     kind = dict(texts.dtypes)["key"]
     answers = (texts.groupBy("block").applyInArrow(
-        _ask(blocks), "block long, part long, high binary, low binary, counts binary")
+        _ask(blocks, order), "block long, part long, high binary, low binary, counts binary")
         .groupBy("part").applyInArrow(_answer, "block long, part long, totals binary"))
     scored = store(texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(backoff), f"key {kind}, n_words long, log_count double, n_backed_off long"))
+        _score(backoff, order), f"key {kind}, n_words long, log_count double, n_backed_off long"))
     n = scored.agg(F.sum("n_words")).first()[0] or 0
     rest = F.greatest(F.lit(n) - F.col("n_words"), F.lit(1))
     score = F.col("log_count") - F.col("n_backed_off") * F.log(rest)

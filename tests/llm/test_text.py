@@ -97,31 +97,45 @@ def test_toxicity_on_texts_held_out(spark):
     assert grade_severity(odd, model).count() == odd.count()
 
 
-def test_wording_scores(spark):
-    df = llm_rows.documents(spark)
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_wording_scores(spark, order):
+    df = llm_rows.documents(spark).union(spark.createDataFrame(
+        [(50 + i, t, None, "x", 1) for i, t in enumerate(["a b c d", "b c d a", "c a b d a b", "a b d"])],
+        llm_rows.SCHEMA))
     rows = [(k, (t or "").encode().split()) for k, t in llm_rows.known(df)]
-    single, pairs = Counter(), Counter()
+
+    def grams(w):
+        return Counter(tuple(w[i:i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
+
+    total, n_words = Counter(), sum(len(w) for _, w in rows)
     for _, w in rows:
-        single.update(w)
-        pairs.update(zip(w, w[1:]))
+        total.update(grams(w))
     expected = []
     for key, w in rows:
-        own, own_pairs = Counter(w), Counter(zip(w, w[1:]))
-        rest, score = max(single.total() - len(w), 1), 0.0
-        for i, x in enumerate(w):
-            pair = (w[i - 1], x)
-            if i and pairs[pair] > own_pairs[pair]:
-                score += math.log((pairs[pair] - own_pairs[pair]) / (single[pair[0]] - own[pair[0]]))
-            else:
-                score += math.log((0.4 if i else 1) * max(single[x] - own[x], 1) / rest)
+        own, rest, score = grams(w), max(n_words - len(w), 1), 0.0
+        for i in range(len(w)):
+            first = max(0, i - order + 1)
+            factor = 1.0
+            while first < i and total[tuple(w[first:i + 1])] <= own[tuple(w[first:i + 1])]:
+                first, factor = first + 1, factor * 0.4
+            gram = tuple(w[first:i + 1])
+            count = max(total[gram] - own[gram], 1)
+            score += math.log(factor * count / (total[gram[:-1]] - own[gram[:-1]] if first < i else rest))
         expected.append((key or -1, len(w), round(score, 3)))
-    got = [(r.doc_id or -1, r.n_words, round(r.log_score, 3)) for r in backoff_scores(df).collect()]
+    got = [(r.doc_id or -1, r.n_words, round(r.log_score, 3)) for r in backoff_scores(df, order=order).collect()]
     for a, b in zip(sorted(got), sorted(expected)):
         assert a[:2] == b[:2] and a[2] == pytest.approx(b[2], abs=0.01)
     assert len(got) == len(expected)
     assert backoff_scores(llm_rows.empty(spark)).count() == 0
 
 
+def test_usual_pairs_in_an_unusual_order_score_lower(spark):
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b c", "a b d"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.log_score for r in backoff_scores(df).collect()}
+    assert got[5] < got[4] - 0.5
+
+
 def test_shared_turns_are_rendered_once(spark):
     """The chat turns are made up for this test."""
     schema = "conv_id long, turn long, role string, text string, part string"
