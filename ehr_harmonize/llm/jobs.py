@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehr_harmonize.llm import backoff_scores, bpe, decontamination, exact_duplicates as exact
-from ehr_harmonize.llm import line_dedup
-from ehr_harmonize.llm import near_duplicates as near, repeated_passages, toxicity, url_filter
+from ehr_harmonize.llm import fill_in_middle as fim, line_dedup
+from ehr_harmonize.llm import near_duplicates as near, near_vectors, repeated_passages, toxicity, url_filter
 
 # Spanish pages and the first English ones of one site are blocked within an allowed domain.
 URL_RULES = [
@@ -81,3 +81,15 @@ def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def score_wording(spark: SparkSession, root: str) -> DataFrame:
     """How usual every document's wording is among the other documents."""
     return backoff_scores.backoff_scores(_table(spark, root, "documents"))
+
+
+def link_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links of every embedding vector with similar ones, and the group that they connect it to."""
+    return near_vectors.near_vectors(_table(spark, root, "embeddings").select("vec_id", "embedding"))
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle training; digests of the result and of the text."""
+    return fim.fill_in_middle(_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fim.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
