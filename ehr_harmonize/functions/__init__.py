@@ -2,14 +2,12 @@
 
 from ehr_harmonize.functions.fields import field_name, quoted, select_fields
 from ehr_harmonize.functions.scalar import (
-    code_or_text, code_to_string, composite_id, contains_ci, date_from_epoch_days, date_of,
-    days_between, lower_term, matches_pattern, null_of, parse_date, question_condition,
-    starts_with_any, strip_question_marks, strip_question_prefix, time_of,
+    composite_id, contains_ci, date_of, days_between, lower_term, null_of, parse_date,
+    question_condition, starts_with_any, strip_question_marks, strip_question_prefix, time_of,
 )
 
 __all__ = [
-    "code_or_text", "code_to_string", "composite_id", "contains_ci", "date_from_epoch_days",
-    "date_of", "days_between", "field_name", "lower_term", "matches_pattern", "null_of",
+    "composite_id", "contains_ci", "date_of", "days_between", "field_name", "lower_term", "null_of",
     "parse_date", "question_condition", "quoted", "select_fields", "starts_with_any",
     "strip_question_marks", "strip_question_prefix", "time_of",
 ]

@@ -61,11 +61,6 @@ def starts_with_any(code: ColumnOrName, prefixes: tuple[str, ...]) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
-def matches_pattern(text: ColumnOrName, pattern: str) -> Column:
-    """Regex test that treats NULL as no match."""
-    return F.coalesce(_col(text).rlike(pattern), F.lit(False))
-
-
 def date_of(ts: ColumnOrName) -> Column:
     return F.to_date(_col(ts))
 
@@ -75,22 +70,10 @@ def time_of(ts: ColumnOrName) -> Column:
     return F.date_format(_col(ts), "HH:mm:ss")
 
 
-def code_to_string(code: ColumnOrName) -> Column:
-    return _col(code).cast("string")
-
-
 def parse_date(text: ColumnOrName) -> Column:
-    """ISO ``yyyy-MM-dd`` text to a date; anything else gives NULL."""
-    return F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd")).cast("date")
-
-
-def date_from_epoch_days(days: ColumnOrName) -> Column:
-    return F.date_from_unix_date(_col(days).cast("int"))
-
-
-def code_or_text(code: ColumnOrName, text: ColumnOrName) -> Column:
-    """The code if there is one, else the original text."""
-    return F.coalesce(_col(code), _col(text))
+    """A date from ISO text or, as some tools write dates, from its days since 1970; else NULL."""
+    iso = F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd")).cast("date")
+    return F.coalesce(iso, F.date_from_unix_date(_col(text).try_cast("int")))
 
 
 def null_of(data_type: DataType | str) -> Column:

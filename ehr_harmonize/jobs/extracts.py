@@ -93,6 +93,14 @@ def hesin_oper(spark: SparkSession, root: str) -> DataFrame:
     return df
 
 
+def death_cause(spark: SparkSession, root: str) -> DataFrame:
+    """The ICD-10 codes of the deaths in the death table, written as CSV."""
+    cdm, members = open_dataset(spark, root)
+    df = materialize(clinical.death_causes(cdm, array_cohort(cdm, members)))
+    write_csv(df, output_dir(spark, root, "death_cause"))
+    return df
+
+
 def death_extract(spark: SparkSession, root: str) -> DataFrame:
     """The death table of array-genotyped cohort members, written as numbered CSV."""
     cdm, members = open_dataset(spark, root)

@@ -14,7 +14,9 @@ from ehr_harmonize.operators.ordinals import assign_batches
 from ehr_harmonize.plans import clinical, reports
 from ehr_harmonize.plans.cohort import array_cohort
 from ehr_harmonize.sources.files import read_csv
-from ehr_harmonize.sources.sinks import export_batches, export_snapshot, number_rows, write_csv
+from ehr_harmonize.sources.sinks import (
+    export_batches, export_snapshot, first_batch, write_csv, write_csv_numbered,
+)
 
 DIAG_KEYS = ["eid", "ins_index", "arr_index", "icd10_code"]
 
@@ -60,9 +62,8 @@ def numbered_csv_export(spark: SparkSession, root: str) -> DataFrame:
     as CSV with the number leading; returns the number with the key columns and code."""
     cdm, members = open_dataset(spark, root)
     diag = clinical.hesin_diag(cdm, members, "cancer")
-    numbered = number_rows(diag, ["eid", "ins_index", "arr_index"], "row_number")
-    write_csv(numbered, output_dir(spark, root, "hesin_diag_cancer_numbered"),
-              order_by=["row_number"])
+    numbered = write_csv_numbered(diag, output_dir(spark, root, "hesin_diag_cancer_numbered"),
+                                  ["eid", "ins_index", "arr_index"], header="row_number")
     return numbered.select("row_number", *DIAG_KEYS)
 
 
@@ -77,9 +78,10 @@ def _remaining(members: DataFrame, size: int, from_batch: int) -> tuple[DataFram
 def _export_diagnoses(spark: SparkSession, root: str, size: int, from_batch: int,
                       path: str | None) -> DataFrame:
     cdm, members = open_dataset(spark, root)
+    path = path or output_dir(spark, root, "hesin_diag_non_cancer_batches")
+    from_batch = first_batch(spark, path, size, from_batch)
     batches, remaining = _remaining(members, size, from_batch)
-    return export_batches(clinical.hesin_diag(cdm, remaining, "non_cancer"),
-                          path or output_dir(spark, root, "hesin_diag_non_cancer_batches"), "eid",
+    return export_batches(clinical.hesin_diag(cdm, remaining, "non_cancer"), path, "eid",
                           size, from_batch, batches=batches, spread=["ins_index", "arr_index"])
 
 
@@ -88,7 +90,8 @@ def diag_restart_from_person(spark: SparkSession, root: str, start: int = 0, siz
     """Resume the batched non-cancer diagnosis export from person id ``start``.
 
     The batch that holds this person and all later ones are computed again and replaced in the
-    same output, so nobody is there twice; earlier persons are not read. Returns the rows from
+    same output, so nobody is there twice; earlier persons are not read. If the output was made with
+    another batch size, all of it is made anew. Returns the rows from
     ``start`` on, which equal those of a full run, since indexes are per person.
     """
     _, members = open_dataset(spark, root)
@@ -110,8 +113,9 @@ def gp_clinical_batched_export(spark: SparkSession, root: str, size: int = 1000,
                                from_batch: int = 0, path: str | None = None) -> DataFrame:
     """Export the GP clinical table in cohort person batches, restartable by batch."""
     cdm, members = open_dataset(spark, root)
+    path = path or output_dir(spark, root, "gp_clinical_batches")
+    from_batch = first_batch(spark, path, size, from_batch)
     batches, remaining = _remaining(members, size, from_batch)
-    rows = export_batches(clinical.gp_clinical(cdm, remaining),
-                          path or output_dir(spark, root, "gp_clinical_batches"), "eid", size,
+    rows = export_batches(clinical.gp_clinical(cdm, remaining), path, "eid", size,
                           from_batch, batches=batches, spread=["event_date", "read_3"])
     return rows.select("eid", "data_provider", "event_date", "read_2", "read_3", "batch")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ehr_harmonize import schemas
 from ehr_harmonize.jobs._common import open_dataset, output_dir
 from ehr_harmonize.plans import clinical, recode
+from ehr_harmonize.session import materialize
 from ehr_harmonize.sources.cdm import load_cdm
+from ehr_harmonize.sources.files import read_csv_gz
 from ehr_harmonize.sources.sinks import write_csv
 
 
@@ -35,6 +38,25 @@ def gp_clinical_ctv3_blocked(spark: SparkSession, root: str) -> DataFrame:
     return recode.gp_clinical_ctv3(gp, xw, keep="last", block_size=1000)
 
 
+def ctv3_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Every CTV3 code that each GP event could be recoded to, for review of ambiguous codes."""
+    gp, xw = _gp_and_crosswalk(spark, root)
+    return recode.crosswalk_candidates(gp, xw)
+
+
+def recode_gp_file(spark: SparkSession, path: str, crosswalk: DataFrame, out: str) -> DataFrame:
+    """Recode a GP clinical CSV file (gzip-compressed or not), whoever it covers, and write it to ``out``.
+
+    Only the file and the crosswalk are read; no cohort applies. Codes are read as text, so none
+    loses a digit. Returns the recoded rows.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    gp = read_csv_gz(spark, path, schemas.GP_CLINICAL, partitions=partitions)
+    recoded = materialize(recode.gp_clinical_ctv3(gp, crosswalk))
+    write_csv(recoded, out)
+    return recoded
+
+
 def crosswalk_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Distinct crosswalk pairs at the position of their first line."""
     return recode.crosswalk_pairs(load_cdm(spark, root)["ctv3_crosswalk"])

@@ -4,15 +4,13 @@ from ehr_harmonize.operators.joins import (
     concept_subset, link_visits, lookup_concept, map_vocabulary, restrict_to_cohort,
     vocabulary_map,
 )
-from ehr_harmonize.operators.lookups import first_by_position, first_per_key
+from ehr_harmonize.operators.lookups import first_by_position
 from ehr_harmonize.operators.ordinals import assign_batches, global_ordinal
 from ehr_harmonize.operators.ranking import rank_within
-from ehr_harmonize.operators.reshape import (
-    array_to_fields, fields_to_long, max_width, spread_by_index,
-)
+from ehr_harmonize.operators.reshape import fields_to_long, long_to_fields, max_width
 
 __all__ = [
-    "array_to_fields", "assign_batches", "concept_subset", "fields_to_long", "first_by_position",
-    "first_per_key", "global_ordinal", "link_visits", "lookup_concept", "map_vocabulary",
-    "max_width", "rank_within", "restrict_to_cohort", "spread_by_index", "vocabulary_map",
+    "assign_batches", "concept_subset", "fields_to_long", "first_by_position",
+    "global_ordinal", "link_visits", "long_to_fields", "lookup_concept", "map_vocabulary", "max_width",
+    "rank_within", "restrict_to_cohort", "vocabulary_map",
 ]

@@ -22,14 +22,3 @@ def first_by_position(lookup: DataFrame, key: Column, value: Column, position: s
             .filter(F.col(key_name).isNotNull())
             .groupBy(key_name)
             .agg(pick("_lk_value", position).alias(value_name)))
-
-
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first whole row per ``keys`` in ``order`` (a struct minimum, so partial aggregation
-    keeps a hot key from landing whole in one task)."""
-    others = [c for c in df.columns if c not in keys]
-    order_names = [f"_fk_{i}" for i in range(len(order))]
-    packed = df.select(*keys, F.struct(*[o.alias(n) for o, n in zip(order, order_names)],
-                                       *[F.col(c) for c in others]).alias("_fk_row"))
-    best = packed.groupBy(*keys).agg(F.min("_fk_row").alias("_fk_row"))
-    return best.select(*keys, *[F.col(f"_fk_row.{c}").alias(c) for c in others])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehr_harmonize import schemas
@@ -245,6 +245,27 @@ def death_table(cdm: Mapping[str, DataFrame], array_members: DataFrame) -> DataF
     return ranked.select("eid", "ins_index", "source", "d_source", "death_date")
 
 
+def death_causes(cdm: Mapping[str, DataFrame], array_members: DataFrame) -> DataFrame:
+    """ICD-10 codes of each recorded death, numbered like the deaths in :func:`death_table`.
+
+    Dates are ranked over all deaths of a person, also those without a coded cause, so
+    ``ins_index`` is the same in both tables. Copies and second records of a date add no repeats.
+    Both rankings are over distinct values of one person, and therefore small.
+    """
+    deaths = restrict_to_cohort(cdm["death"], array_members).select(
+        F.col("person_id").alias("eid"), "death_date", "cause_concept_id")
+    by_date = Window.partitionBy("eid").orderBy(F.col("death_date").asc_nulls_last())
+    dates = deaths.select("eid", "death_date").distinct().select(
+        F.col("eid").alias("_eid"), F.col("death_date").alias("_date"),
+        F.row_number().over(by_date).cast("long").alias("ins_index"))
+    coded = map_vocabulary(deaths, icd10_map(cdm), "cause_concept_id", code="cause_icd10").drop(
+        "cause_concept_id").distinct()
+    ranked = coded.join(dates, (F.col("eid") == F.col("_eid")) & F.col("death_date").eqNullSafe(F.col("_date")))
+    by_code = Window.partitionBy("eid", "ins_index").orderBy("cause_icd10")
+    return ranked.select("eid", "ins_index", F.row_number().over(by_code).cast("long").alias("arr_index"),
+                         null_of("long").alias("level"), "cause_icd10")
+
+
 TARGET_COLUMNS = {
     "person_extract": schemas.PERSON_OUT,
     "gp_clinical_extract": schemas.GP_CLINICAL,

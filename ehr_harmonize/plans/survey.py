@@ -155,6 +155,11 @@ def is_cancer_value(value: str = "value"):
     return contains_ci(value, CANCER_WORD)
 
 
+def illness_answers(coded: DataFrame) -> DataFrame:
+    """The coded answers that are no cancers."""
+    return coded.filter(F.col("value").isNotNull() & ~is_cancer_value())
+
+
 def illness_entries(coded: DataFrame) -> DataFrame:
     """Non-cancer entries packed left: (eid, k, code, date).
 
@@ -163,8 +168,7 @@ def illness_entries(coded: DataFrame) -> DataFrame:
     answers directly in slot order is the same as renumbering their slots, and ranks the answers
     once instead of twice.
     """
-    kept = coded.filter(F.col("value").isNotNull() & ~is_cancer_value())
-    ranked = in_slot_order(kept, "k")
+    ranked = in_slot_order(illness_answers(coded), "k")
     return ranked.select("eid", "k", F.col("value").alias("code"),
                          F.col("survey_date").alias("date"))
 

@@ -41,7 +41,7 @@ PROCEDURE_OCCURRENCE = _schema(
     "procedure_occurrence_id long, person_id long, visit_occurrence_id long, "
     "procedure_concept_id long, procedure_date date")
 DEATH = _schema(
-    "person_id long, death_date date, death_type_concept_id long")
+    "person_id long, death_date date, death_type_concept_id long, cause_concept_id long")
 DS_SURVEY = _schema(
     "person_id long, survey string, question string, answer string, survey_datetime timestamp_ntz")
 CONCEPT = _schema(
@@ -91,6 +91,7 @@ HESIN_OPER = _schema(
     "oper4_nb string, posopdur long")
 DEATH_OUT = _schema(
     "eid long, ins_index long, source string, d_source string, death_date date")
+DEATH_CAUSE = _schema("eid long, ins_index long, arr_index long, level long, cause_icd10 string")
 SURVEY_CONDITIONS = _schema(
     "eid long, condition string, survey_datetime timestamp_ntz, survey_date date, "
     "survey_time string, date_index long, time_index long")

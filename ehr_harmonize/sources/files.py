@@ -8,27 +8,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 NA = "NA"
 
 
-def _reader(spark: SparkSession, schema: StructType, sep: str = ",", header: bool = True):
-    return (spark.read.schema(schema)
+def _reader(spark: SparkSession, schema: StructType | None, sep: str = ",", header: bool = True,
+            multi_line: bool = True):
+    reader = spark.read.schema(schema) if schema else spark.read
+    return (reader
             .option("header", header)
             .option("sep", sep)
             .option("nullValue", NA)
             .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Headed CSV with ``NA`` as NULL, typed by ``schema`` (columns matched by position)."""
-    return _reader(spark, schema, sep).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
+             multi_line: bool = True) -> DataFrame:
+    """Headed CSV with ``NA`` as NULL, typed by ``schema`` (columns matched by position).
+
+    A cell may hold line breaks, so each file is read by one task. ``multi_line=False`` is for files
+    without such cells: several tasks share a large one.
+    """
+    return _reader(spark, schema, sep, multi_line=multi_line).csv(path)
+
+
+def read_csv_by_header(spark: SparkSession, path: str, types: dict[str, DataType], sep: str = ",",
+                       multi_line: bool = True) -> DataFrame:
+    """Headed CSV whose layout only its header tells; columns not named in ``types`` are text."""
+    names = _reader(spark, None, sep, multi_line=False).option("mode", "PERMISSIVE").csv(path).columns
+    schema = StructType([StructField(n, types.get(n, StringType())) for n in names])
+    return read_csv(spark, path, schema, sep, multi_line)
 
 
 def read_csv_gz(spark: SparkSession, path: str, schema: StructType,
@@ -42,9 +57,9 @@ def read_csv_gz(spark: SparkSession, path: str, schema: StructType,
 
 
 def read_shards(spark: SparkSession, folder: str, pattern: str, schema: StructType,
-                sep: str = ",") -> DataFrame:
+                sep: str = ",", multi_line: bool = True) -> DataFrame:
     """All headed CSV files in ``folder`` whose names match the glob ``pattern``, as one table."""
-    return _reader(spark, schema, sep).option("pathGlobFilter", pattern).csv(folder)
+    return _reader(spark, schema, sep, multi_line=multi_line).option("pathGlobFilter", pattern).csv(folder)
 
 
 def read_lookup(spark: SparkSession, path: str, names: list[str], sep: str = "\t",

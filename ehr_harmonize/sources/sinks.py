@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ from ehr_harmonize.session import materialize
 from ehr_harmonize.sources.files import NA
 
 ROW_NUMBER_HEADER = ""
+# Readers skip names that begin with an underscore.
+BATCH_SIZE = "_batch_size"
 
 
 def _writer(df: DataFrame, mode: str = "overwrite", sep: str = ","):
@@ -92,6 +94,7 @@ def export_batches(df: DataFrame, path: str, key: str, size: int = 1000, from_ba
     more included; earlier batches are left as they were. Rows are
     range-partitioned by (batch, key, *spread) before writing, so each task writes few batch
     folders and a person with very many rows is split over tasks by the ``spread`` columns.
+    The batch size is stored beside the batches, for :func:`first_batch`.
     Returns the written rows with their batch number, read from the copy stored before writing so
     the pipeline behind ``df`` runs once.
     """
@@ -104,9 +107,25 @@ def export_batches(df: DataFrame, path: str, key: str, size: int = 1000, from_ba
     current = rows.select(name).distinct()
     for (batch,) in _stored_batches(rows, path, name, from_batch).join(current, name, "left_anti").collect():
         _writer(rows.drop(name).limit(0)).csv(f"{path}/{name}={batch}")
+    # Last, so that a run that fails before leaves the old size and the next one starts over.
+    df.sparkSession.range(1).select(F.lit(size).alias("size")).write.mode("overwrite").json(f"{path}/{BATCH_SIZE}")
     return rows
 
 
+def first_batch(spark: SparkSession, path: str, size: int, from_batch: int) -> int:
+    """The batch to restart an export from: ``from_batch``, or 0 if the batches under ``path`` have another size.
+
+    Batches of different sizes hold different persons, so mixing them would repeat or lose some.
+    """
+    try:
+        stored = spark.read.schema("size long").json(f"{path}/{BATCH_SIZE}").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return from_batch
+    return from_batch if stored and stored.size == size else 0
+
+
 def _stored_batches(like: DataFrame, path: str, name: str, from_batch: int) -> DataFrame:
     """Numbers of the batches with rows under ``path``, from ``from_batch`` on."""
     try:

@@ -54,26 +54,26 @@ VISITS = [
 
 # Survey lookups: dictionary lines, then synonym and cancer lines of the term list.
 DICTIONARY = [
-    (1, "1111", "Asthma", 1, 0, "Y"),
-    (2, "1286", "depression", 2, 0, "Y"),
-    (3, "1260", "myasthenia gravis", 3, 0, "Y"),
-    (4, "-1", "fracture", 4, 0, "N"),
-    (5, "1437", "myasthenia gravis", 5, 0, "Y"),
+    (1, "7000", "Chalk Lung", 1, 0, "Y"),
+    (2, "7001", "grey mood", 2, 0, "Y"),
+    (3, "7003", "amber sleep", 3, 0, "Y"),
+    (4, "-1", "snapped horn", 4, 0, "N"),
+    (5, "7004", "amber sleep", 5, 0, "Y"),
 ]
 TERM_MAP = [
-    ("synonym", 1, "depression", "depression", "99999"),
-    ("synonym", 2, "acid reflux", "gastro-oesophageal reflux", "1138"),
-    ("synonym", 3, "skin cancer", "skin cancer", None),
-    ("synonym", 4, "colon cancer/rectal cancer", "bowel cancer", None),
-    ("synonym", 5, "breast cancer", "breast lump", "1560"),
-    ("synonym", 6, "back trouble (non-cancer)", "back problem", "1295"),
-    ("synonym", 7, "crohn's disease", "crohns", "1462"),
-    ("synonym", 8, "Kidney Cancer", "kidney cancer", None),
-    ("cancer", 1, "skin cancer", None, "C430"),
-    ("cancer", 2, "colon cancer/rectal cancer", None, "C180"),
-    ("cancer", 3, "colon cancer/rectal cancer", None, "C20"),
-    ("cancer", 4, "breast cancer", None, "C500"),
-    ("cancer", 5, "Kidney Cancer", None, "C64"),
+    ("synonym", 1, "grey mood", "grey mood", "79999"),
+    ("synonym", 2, "river cough", "damp river cough", "7002"),
+    ("synonym", 3, "shell cancer", "shell cancer", None),
+    ("synonym", 4, "tail cancer/fin cancer", "fin cancer", None),
+    ("synonym", 5, "wing cancer", "wing lump", "7005"),
+    ("synonym", 6, "roof trouble (non-cancer)", "roof problem", "7006"),
+    ("synonym", 7, "marlow's disease", "marlows", "7007"),
+    ("synonym", 8, "Fern Cancer", "fern cancer", None),
+    ("cancer", 1, "shell cancer", None, "C991"),
+    ("cancer", 2, "tail cancer/fin cancer", None, "C992"),
+    ("cancer", 3, "tail cancer/fin cancer", None, "C993"),
+    ("cancer", 4, "wing cancer", None, "C994"),
+    ("cancer", 5, "Fern Cancer", None, "C995"),
 ]
 HISTORY = "Personal and Family Health History"
 

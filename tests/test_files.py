@@ -26,14 +26,14 @@ def test_tsv_lookup_with_quoted_tabs_quotes_and_na(spark):
     # Made-up lookup lines: a quoted tab, quotes inside a field, an NA cell.
     with open(path, "w") as fh:
         fh.write("Condition\tDC6 meaning\tDC6 code\n")
-        fh.write('acid reflux\t"gastric\treflux"\t1138\n')
-        fh.write('odd "quoted" term\t"say ""hi"""\t99999\n')
-        fh.write("skin cancer\tskin cancer\tNA\n")
+        fh.write('river cough\t"damp\tcough"\t7002\n')
+        fh.write('odd "quoted" term\t"say ""hi"""\t79999\n')
+        fh.write("shell cancer\tshell cancer\tNA\n")
     got = [tuple(r) for r in read_lookup(spark, path, ["condition", "meaning", "code"])
            .orderBy("ord").collect()]
-    assert got == [(1, "acid reflux", "gastric\treflux", "1138"),
-                   (2, 'odd "quoted" term', 'say "hi"', "99999"),
-                   (3, "skin cancer", "skin cancer", None)]
+    assert got == [(1, "river cough", "damp\tcough", "7002"),
+                   (2, 'odd "quoted" term', 'say "hi"', "79999"),
+                   (3, "shell cancer", "shell cancer", None)]
 
 
 def test_gzip_csv_keeps_long_codes_and_typed_nulls(spark):

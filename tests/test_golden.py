@@ -103,15 +103,15 @@ def test_recoding_keeps_every_person(spark):
 def _survey_tables(spark):
     y = 2021
     answers = [
-        answer(1, "skin cancer", TS(y, 1, 5, 10, 0)),
-        answer(1, "Asthma", TS(y, 2, 1, 9, 0)),
-        answer(1, "acid reflux", TS(y, 2, 1, 9, 1)),
-        answer(1, "colon cancer/rectal cancer", TS(y, 2, 1, 9, 2)),
+        answer(1, "shell cancer", TS(y, 1, 5, 10, 0)),
+        answer(1, "Chalk Lung", TS(y, 2, 1, 9, 0)),
+        answer(1, "river cough", TS(y, 2, 1, 9, 1)),
+        answer(1, "tail cancer/fin cancer", TS(y, 2, 1, 9, 2)),
         answer(1, "moon fever", TS(y, 3, 1, 8, 0)),
-        answer(2, "breast cancer", TS(y, 4, 1, 8, 0)),
-        answer(2, "myasthenia gravis", TS(y, 4, 2, 8, 0)),
+        answer(2, "wing cancer", TS(y, 4, 1, 8, 0)),
+        answer(2, "amber sleep", TS(y, 4, 2, 8, 0)),
         answer(2, "moon cancer", TS(y, 4, 3, 8, 0)),
-        answer(2, "depression", TS(y, 4, 4, 8, 0), reply="No"),
+        answer(2, "grey mood", TS(y, 4, 4, 8, 0), reply="No"),
     ]
     return survey.SurveyTables(frame(spark, "ds_survey", answers),
                                frame(spark, "dc6_coding", DICTIONARY),
@@ -128,12 +128,12 @@ def test_min_data_wide_table(spark):
     p1, p2 = rows[1], rows[2]
     y = 2021
     assert p1["53-0.0"] == D(y, 1, 5)
-    assert [p1[f"20002-0.{k}"] for k in range(1, 6)] == ["1111", "1138", "moon fever", None, None]
+    assert [p1[f"20002-0.{k}"] for k in range(1, 6)] == ["7000", "7002", "moon fever", None, None]
     assert [p1[f"20008-0.{k}"] for k in range(1, 4)] == [D(y, 2, 1), D(y, 2, 1), D(y, 3, 1)]
-    assert [p1["40006-0.1"], p1["40006-0.2"]] == ["C430", "C180"]
+    assert [p1["40006-0.1"], p1["40006-0.2"]] == ["C991", "C992"]
     assert [p1["40005-0.1"], p1["40005-0.2"]] == [D(y, 1, 5), D(y, 1, 5)]
     assert p2["53-0.0"] == D(y, 4, 1)
-    assert [p2[f"20002-0.{k}"] for k in range(1, 4)] == ["1560", "1260", None]
+    assert [p2[f"20002-0.{k}"] for k in range(1, 4)] == ["7005", "7003", None]
     assert [p2[f"20008-0.{k}"] for k in range(1, 3)] == [D(y, 4, 1), D(y, 4, 2)]
     assert [p2["40006-0.1"], p2["40005-0.1"], p2["40006-0.2"]] == [None, None, None]
 
@@ -141,11 +141,11 @@ def test_min_data_wide_table(spark):
 def test_survey_term_sources(spark):
     tables = _survey_tables(spark)
     got = {r.term: (r.source, r.value) for r in survey.term_resolution(tables.coded).collect()}
-    assert got["asthma"] == ("dictionary", "1111")
-    assert got["acid reflux"] == ("synonym", "1138")
-    assert got["myasthenia gravis"] == ("dictionary", "1260")
+    assert got["chalk lung"] == ("dictionary", "7000")
+    assert got["river cough"] == ("synonym", "7002")
+    assert got["amber sleep"] == ("dictionary", "7003")
     assert got["moon fever"] == ("text", "moon fever")
-    assert "depression" not in got
+    assert "grey mood" not in got
 
 
 def test_condition_cut_from_question(spark):

@@ -70,3 +70,15 @@ def test_restart_from_a_person_repeats_nobody(spark):
     assert rest == [r for r in full if r[0] >= start]
     stored = read_csv(spark, path, schemas.HESIN_DIAG)
     assert _rows(stored.select(*files.DIAG_KEYS)) == full
+
+
+def test_restart_with_another_batch_size_repeats_nobody(spark):
+    root, path = dataset("sf0.001"), _fresh()
+    full = _rows(files.diag_batched_export(spark, root, size=40, path=path).drop("batch"))
+    files.diag_batched_export(spark, root, size=10, from_batch=3, path=path)
+    stored = read_csv(spark, path, schemas.HESIN_DIAG)
+    assert _rows(stored.select(*files.DIAG_KEYS)) == full
+    people = sorted({r[0] for r in full})
+    rest = files.diag_restart_from_person(spark, root, people[-5], size=25, path=path)
+    assert {r[0] for r in _rows(rest)} == set(people[-5:])
+    assert _rows(read_csv(spark, path, schemas.HESIN_DIAG).select(*files.DIAG_KEYS)) == full
