@@ -13,12 +13,11 @@ judged by.
 
 Documents that agree in all registers of a band meet in a bucket. No bucket is expanded into all
 its pairs: members are first compared with a few of the most central documents in it, those that meet
-the most others. In a large group of copies these are the originals, which link the rest. Texts that
-resemble an original, but not enough, would then have to be compared with its whole group. Instead,
-crowded buckets are split by what their members do not share with the original: two such texts can be
-near copies only if they have some of it in common (prefix filter, see :func:`_split`). Buckets
+the most others. In a large group of copies these are the originals, which link the rest. Buckets
 whose members are still in different groups go on for as many rounds as it takes, so every pair that
-meets in a bucket is compared, ruled out by that bound, or already in one group.
+meets in a bucket is compared or already in one group. Most texts in a crowded bucket resemble each other,
+but not enough. A second, longer sketch of one bit per register tells them apart within the join, so only
+pairs close to the threshold or above it are ever put together with their shingles.
 """
 
 from __future__ import annotations
@@ -37,10 +36,8 @@ from ehr_harmonize.session import store
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 PIVOTS, GROWTH = 4, 8
-# Buckets with more members than this are split before their members are compared further.
-CROWD = 32
-# Sizes of shingle sets within this ratio form a class.
-SIZE_STEP = 1.05
+# A second sketch of 1024 registers, of which one bit each is kept.
+SIGNS = [f"signs_{i}" for i in range(16)]
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,14 +114,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The set of shingles of each text, and ``SIGNS``: bits that near copies mostly have in common."""
     for piece in _text.pieces(batches, "text"):
         items, rows, _ = distinct(*shingles(piece.column("text"))[:2])
         cuts = np.searchsorted(rows, np.arange(piece.num_rows + 1))
         # The upper halves of sorted hashes are sorted as well.
         packed = (items >> np.uint64(32)).astype(np.uint32)
         sets = [np.unique(packed[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
-        yield pa.RecordBatch.from_arrays([piece.column("node"), pa.array(sets, pa.binary())],
-                                         names=["node", "shingles"])
+        registers = signatures(items, rows, np.ones(len(items)), piece.num_rows, 64 * len(SIGNS))
+        bits = np.packbits((_text.mix(registers) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [piece.column("node"), pa.array(sets, pa.binary()), *map(pa.array, bits.T.copy())],
+            names=["node", "shingles", *SIGNS])
 
 
 def _similar(threshold: float):
@@ -142,58 +143,6 @@ def _similar(threshold: float):
     return run
 
 
-def _size_class(size: int) -> int:
-    return int(math.log(max(size, 1)) / math.log(SIZE_STEP))
-
-
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each member that the central text lacks."""
-    for batch in batches:
-        found = [np.setdiff1d(*(np.frombuffer(s.as_buffer(), np.uint32) for s in pair), True)
-                 for pair in zip(batch.column("set_a"), batch.column("set_b"))]
-        centres = np.repeat(batch.column("centre").to_numpy(), [len(f) for f in found])
-        missing = np.concatenate(found or [np.zeros(0, np.uint32)]).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(centres), pa.array(missing)],
-                                         names=["centre", "shingle"])
-
-
-def _prefixes(threshold: float):
-    """The parts of a split bucket that a member belongs to, see :func:`_split`."""
-    def prefix(node: int, met: int, centre: int, own: np.ndarray, usual: np.ndarray) -> list:
-        shared = np.isin(own, usual, assume_unique=True)
-        ordered = np.concatenate([own[~shared], own[shared]]).astype(np.uint64)
-        size, smallest = len(ordered), math.ceil(threshold * len(ordered) - 1e-9)
-        found = []
-        for kind in range(_size_class(smallest), _size_class(size) + 1):
-            other = max(smallest, math.floor(SIZE_STEP ** kind))
-            needed = math.ceil(threshold / (1 + threshold) * (size + other) - 1e-9)
-            first = ordered[: size - needed + 1]
-            seed = _text.mix(np.array([centre], np.int64).view(np.uint64) + np.uint64(kind))
-            same = np.ones(len(first), np.int64)
-            found.append((_text.mix(seed + first).view(np.int64), same * node, same * met,
-                          same * (kind == _size_class(size)), same * size,
-                          size - np.arange(len(first))))
-        return found
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                piece = batch.slice(first, 500)
-                found = []
-                for node, met, centre, common, own, central in zip(
-                        *(piece.column(c).to_pylist() for c in ("node", "met", "centre", "common")),
-                        piece.column("set_a"), piece.column("set_b")):
-                    own, central = (np.frombuffer(s.as_buffer(), np.uint32) for s in (own, central))
-                    usual = np.union1d(central, np.array(common or [], np.uint32))
-                    found += prefix(node, met, centre, own, usual)
-                columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-                columns[3] = columns[3].cast(pa.bool_())
-                yield pa.RecordBatch.from_arrays(
-                    columns, names=["bucket", "node", "met", "home", "size", "rest"])
-
-    return run
-
-
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes of the links ``a``, ``b``.
 
@@ -224,68 +173,44 @@ def _members(sketches: DataFrame) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = store(buckets.join(shared, "bucket"))
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
-    return members.join(met, "node").select(
-        "bucket", "node", "met", F.lit(True).alias("home"), F.lit(0).cast("long").alias("size"),
-        F.lit(0).cast("long").alias("rest"))
+    return members.join(met, "node").select("bucket", "node", "met")
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that hold more than one component, with their component's size there."""
     labelled = members.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    sizes = labelled.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.max("home").alias("homes"))
-    mixed = sizes.groupBy("bucket").agg(
-        F.count("*").alias("parts"), F.max("homes").alias("homes")).filter("parts > 1 AND homes")
-    return labelled.join(sizes.drop("homes").join(mixed.select("bucket"), "bucket"),
-                         ["bucket", "component"])
-
-
-def _split(members: DataFrame, pivots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Replace crowded buckets by many small ones in which all near copies among them still meet.
-
-    Order the shingles of each member so that unusual ones come first: those that a central text of the
-    bucket lacks, as do nearly all that are compared with it. Near copies share so many shingles that
-    they must share one among the first few. So each member goes to one bucket for each of its first
-    shingles, and texts that differ from the central one in many places, each in its own way, meet
-    nobody. How many count depends on the sizes of both texts: there
-    are separate buckets for each class of sizes of the smaller text, whose ``home`` is there.
-    ``size`` is the number of shingles of the text and ``rest`` of those from this one on.
+    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.count("*").alias("parts")).filter("parts > 1")
+    return labelled.join(sizes.join(mixed.select("bucket"), "bucket"), ["bucket", "component"])
+
+
+def _may_be_near(threshold: float) -> Column:
+    """Whether ``SIGNS`` and ``pivot_*`` differ no more than in texts whose similarity is ``threshold``.
+
+    Two texts differ in a bit if they differ in its register, every second time. Four standard deviations:
+    one pair in 30,000 just at the threshold is missed, and none well above it.
     """
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("many")).filter(F.col("many") > CROWD)
-    centres = pivots.groupBy("bucket").agg(F.max(F.struct("met", "pivot")).alias("top")).select(
-        "bucket", F.col("top.pivot").alias("centre"))
-    around = store(members.join(crowded, "bucket").join(centres, "bucket")
-                   .select("node", "met", "centre").distinct())
-    compared = (around.join(sets.select("node", F.col("shingles").alias("set_a")), "node")
-                .join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("set_b")),
-                      "centre"))
-    # At most CROWD times as many as a member has on average.
-    common = (compared.mapInArrow(_differences, "centre long, shingle long")
-              .groupBy("centre", "shingle").agg(F.count("*").alias("n"))
-              .join(around.groupBy("centre").agg(F.count("*").alias("total")), "centre")
-              .filter(F.col("n") * CROWD > F.col("total"))
-              .groupBy("centre").agg(F.collect_list("shingle").alias("common")))
-    parts = compared.join(common, "centre", "left").mapInArrow(
-        _prefixes(threshold),
-        "bucket long, node long, met long, home boolean, size long, rest long")
-    return members.join(crowded, "bucket", "left_anti").select(parts.columns).union(parts)
+    n, share = 64 * len(SIGNS), (1 - threshold) / 2
+    differ = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"pivot_{s}"))) for s in SIGNS)
+    return differ <= n * share + 4 * math.sqrt(n * share * (1 - share))
 
 
 def _components(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``component`` of all texts that have a near copy with other words.
 
     A round compares some pivots of each bucket with all members in other components. After that a
-    pivot has nothing left to be compared with there and leaves the bucket. Crowded buckets are split
-    after the first round. Each round takes eight times as many pivots as the last, so the number of
-    rounds grows with the logarithm of the largest bucket, and the smallest components provide them
-    first.
+    pivot has nothing left to be compared with there and leaves the bucket. Each round takes eight times
+    as many pivots as the last, so the number of rounds grows with the logarithm of the largest bucket,
+    and the smallest components provide them first.
     """
     members = store(_members(sketches))
+    signs = ", ".join(f"{s} long" for s in SIGNS)
     one_each = sketches.groupBy("node").agg(F.min("document").alias("document"))
     wanted = one_each.join(members.select("node").distinct(), "node", "left_semi")
     sets = store(texts.select("document", "text").join(wanted, "document")
-                 .mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"]))
+                 .mapInArrow(_shingle_sets, f"node long, shingles binary, {signs}").dropDuplicates(["node"]))
+    members = members.join(sets.select("node", *SIGNS), "node")
     set_a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     set_b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     links = components = None
@@ -293,15 +218,11 @@ def _components(texts: DataFrame, sketches: DataFrame, threshold: float) -> Data
     n_pivots = PIVOTS
     while True:
         salt = F.pmod(F.xxhash64("node", "bucket"), F.lit(n_pivots))
-        top = F.max(F.struct(-F.col("n"), "met", "node", "component", "size", "rest")).alias("top")
-        pivots = store(members.filter("home").groupBy("bucket", salt.alias("salt")).agg(top).select(
-            "bucket", "top.met", F.col("top.node").alias("pivot"), F.col("top.component").alias("other"),
-            F.col("top.size").alias("pivot_size"), F.col("top.rest").alias("pivot_rest")))
-        # Texts share no more than what is left of both from the shingle on at which they meet.
-        possible = (F.lit(threshold) * (F.col("size") + F.col("pivot_size"))
-                    <= F.lit(1 + threshold) * F.least("rest", "pivot_rest") + 1e-6)
-        pairs = (members.drop("met").join(pivots, "bucket").filter("component != other")
-                 .filter(possible)
+        top = F.max(F.struct(-F.col("n"), "met", "node", "component", *SIGNS)).alias("top")
+        pivots = store(members.groupBy("bucket", salt.alias("salt")).agg(top).select(
+            "bucket", F.col("top.node").alias("pivot"), F.col("top.component").alias("other"),
+            *[F.col(f"top.{s}").alias(f"pivot_{s}") for s in SIGNS]))
+        pairs = (members.join(pivots, "bucket").filter("component != other").filter(_may_be_near(threshold))
                  .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
                  .distinct())
         found = store(pairs.join(set_a, "a").join(set_b, "b")
@@ -311,9 +232,6 @@ def _components(texts: DataFrame, sketches: DataFrame, threshold: float) -> Data
             components = connected(links)
         done = pivots.select("bucket", F.col("pivot").alias("node"))
         members = members.drop("component", "n").join(done, ["bucket", "node"], "left_anti")
-        if n_pivots == PIVOTS:
-            unsettled = store(_unsettled(members, components)).drop("component", "n")
-            members = store(_split(unsettled, pivots, sets, threshold))
         members = store(_unsettled(members, components))
         if members.isEmpty():
             return components
@@ -346,9 +264,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                     F.coalesce("component", "node").alias("component")))
     rows = rows.select("row", "key", "document", "component",
                        F.when(F.col("n") == 0, F.col("row")).alias("alone"))
-    groups = rows.groupBy("component", "alone").agg(
-        F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("best"),
-        F.count("*").alias("group_size"))
+    # Stored, so that the join shuffles both sides and can spread a large group over several tasks.
+    groups = store(rows.groupBy("component", "alone").agg(
+        F.min(F.struct(F.col("key").isNull().alias("none"), "key", "row")).alias("best"),
+        F.count("*").alias("group_size")))
     same = (rows.component == groups.component) & rows.alone.eqNullSafe(groups.alone)
     return rows.join(groups, same).select(
         rows.key.alias(key), F.col("best.key").alias("group_id"), "group_size",
