@@ -35,7 +35,7 @@ from ehr_harmonize.session import store
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
-PIVOTS, GROWTH = 4, 8
+PIVOTS, GROWTH = 1, 8
 # A second sketch of 1024 registers, of which one bit each is kept.
 SIGNS = [f"signs_{i}" for i in range(16)]
 
