@@ -7,10 +7,12 @@ stays bounded because :func:`pieces` cuts a batch into groups of rows of about a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPACES = b" \t\n\x0b\x0c\r"
 
@@ -43,6 +45,23 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def plain_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator that passes its input's columns on also take names with dots in them.
+
+    Spark reads a dot as access to a field, so such columns have other names while the operator runs.
+    """
+    @wraps(operator)
+    def run(documents: DataFrame, *args, **kwargs) -> DataFrame:
+        inner = {name: f"_dotted_{i}" for i, name in enumerate(documents.columns) if "." in name}
+        if not inner:
+            return operator(documents, *args, **kwargs)
+        outer = {name: dotted for dotted, name in inner.items()}
+        out = operator(documents.toDF(*(inner.get(n, n) for n in documents.columns)), *args, **kwargs)
+        return out.toDF(*(outer.get(n, n) for n in out.columns))
+
+    return run
+
+
 def _power(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** n`` modulo 2**64."""
     if len(_powers[base]) <= n:

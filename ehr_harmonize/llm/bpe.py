@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ehr_harmonize.llm import _text
+
 VOCABULARY = "word_bpe_49k.json"
 # Encoded words that a Python worker remembers; it starts afresh beyond that.
 REMEMBERED_WORDS = 800_000
@@ -338,6 +340,7 @@ def _text_chunks(column: pa.Array, size: int = 1 << 20) -> Iterator[list]:
         yield chunk
 
 
+@_text.plain_names
 def encode(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (packed little-endian unsigned 32-bit integers) and ``n_tokens``.
 
@@ -364,6 +367,7 @@ def encode(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFra
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
+@_text.plain_names
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the text that the packed token ids in ``ids`` stand for (NULL: empty)."""
     kept = encoded.drop("decoded")

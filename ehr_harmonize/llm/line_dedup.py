@@ -157,6 +157,7 @@ def _apply_bitmaps(text: str):
     return run
 
 
+@_text.plain_names
 def drop_common_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
                       min_documents: int = 10) -> DataFrame:
     """The same rows with common lines removed from ``text``, and ``n_lines`` and ``n_dropped``.

@@ -274,6 +274,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         (F.col("row") == F.col("best.row")).alias("kept"), "document")
 
 
+@_text.plain_names
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
                          threshold: float = 0.8) -> DataFrame:
     """The documents without near copies: one row of each group, with all its columns.

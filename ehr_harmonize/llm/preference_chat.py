@@ -21,9 +21,14 @@ def render(role: Column, text: Column) -> Column:
     return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n"))
 
 
+def _place(*columns: str) -> Column:
+    """What turns are ordered by; those without a number come after the others."""
+    return F.struct(F.col("turn").isNull().alias("unnumbered"), *columns)
+
+
 def _turns(conversations: DataFrame, key: str, chosen: bool) -> DataFrame:
     role = F.coalesce("role", F.lit("user"))
-    return conversations.dropna(subset=[key, "turn"]).select(
+    return conversations.dropna(subset=[key]).select(
         F.col(key).alias("pair"), "turn", (role == "assistant").alias("answer"),
         render(role, F.coalesce("text", F.lit(""))).alias("rendered"),
         F.lit(chosen).alias("chosen"), F.lit(not chosen).alias("rejected"))
@@ -38,8 +43,8 @@ def preference_turns(chosen: DataFrame, rejected: DataFrame, key: str = "conv_id
     pair. Different turns with the same number follow each other in the order of ``rendered``, that
     is by role and text; rows that repeat a turn as a whole count once. The prompt ends before the
     first turn that differs or is missing on one side; if there is none, all turns are prompt. A NULL
-    role is the user's, a NULL text is empty; rows without key or number are left out. A conversation
-    without a partner has no prompt. ``together`` keeps each pair in one partition, which saves
+    role is the user's, a NULL text is empty, turns without a number follow the others; rows without key
+    are left out. A conversation without a partner has no prompt. ``together`` keeps each pair in one partition, which saves
     shuffles if none is very long.
     """
     said = _turns(chosen, key, True).union(_turns(rejected, key, False))
@@ -47,7 +52,7 @@ def preference_turns(chosen: DataFrame, rejected: DataFrame, key: str = "conv_id
         said = said.repartition("pair")
     both = said.groupBy("pair", "turn", "answer", "rendered").agg(
         F.max("chosen").alias("chosen"), F.max("rejected").alias("rejected"))
-    place = F.struct("turn", "rendered")
+    place = _place("turn", "rendered")
     split = both.groupBy("pair").agg(
         F.min(F.when(~(F.col("chosen") & F.col("rejected")), place)).alias("differs"))
     shared = F.col("differs").isNull() | (place < F.col("differs"))
@@ -68,7 +73,7 @@ def assemble(turns: DataFrame, key: str = "conv_id") -> DataFrame:
     """
     if "chunk" not in turns.columns:
         turns = turns.withColumn("chunk", F.lit(0).cast("long"))
-    said = F.struct("turn", "rendered", "trained")
+    said = _place("turn", "rendered", "trained")
     parts = [F.sort_array(F.collect_list(F.when(F.col("part") == p, said))).alias(p)
              for p in ("prompt", "chosen", "rejected")]
 
@@ -88,7 +93,7 @@ def _chunks(turns: DataFrame, key: str, size: int) -> DataFrame:
     The turns are sorted over all partitions; each adds up its own lengths and those of the
     partitions before it. A turn counts as ``size`` at most, so no number is left out.
     """
-    order = ["turn", "rendered", "part"]
+    order = [F.col("turn").asc_nulls_last(), "rendered", "part"]
     placed = store(turns.repartitionByRange(key, *order).withColumns({
         "piece": F.spark_partition_id(), "n_chars": F.least(F.length("rendered"), F.lit(size))}))
     before = Window.partitionBy(key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -125,6 +125,7 @@ def _order(key: str) -> Column:
     return F.coalesce(F.col(key).cast("long"), F.lit(_LAST_KEY))
 
 
+@_text.plain_names
 def cut_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text",
                           window: int = 20) -> DataFrame:
     """The same rows with repeated passages removed, and ``n_words`` and ``n_removed``.

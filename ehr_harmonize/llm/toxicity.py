@@ -131,6 +131,7 @@ def fit(documents: DataFrame, grades: DataFrame, key: str = "doc_id", text: str
     return SeverityModel(words[useful], weights, thresholds)
 
 
+@_text.plain_names
 def grade_severity(documents: DataFrame, model: SeverityModel, text: str = "text",
                    reject_above: float = 0.5) -> DataFrame:
     """Add ``severity`` (the expected grade), ``p_toxic`` (of a grade above 0) and ``toxic``.

@@ -67,7 +67,7 @@ def test_leaks_with_edits_are_found_and_others_are_not(spark):
                                       "item_id long, text string")
     got = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks]
            for r in find_benchmark_passages(df, benchmark).collect()}
-    assert got[1] == [(7, 0)] and [i for i, _ in got[2]] == [7] and got[2][0][1] == 1
+    assert got[1] == [(7, 0), (None, 0)] and got[2] == [(7, 1), (None, 1)]
     assert not any(got[i] for i in (3, 4, 5, 6))
     assert find_benchmark_passages(df, benchmark.limit(0)).filter("size(leaks) > 0").count() == 0
     odd = llm_rows.documents(spark)
@@ -141,14 +141,14 @@ def test_shared_turns_are_rendered_once(spark):
     schema = "conv_id long, turn long, role string, text string, part string"
     start = [(1, 0, "system", "s", "x"), (1, 1, "user", "q", "x")]
     chosen = start + start + [(1, 2, "assistant", "good", "x"), (1, 3, "user", None, "x"),
-                              (2, 0, None, "same", "x"), (None, 0, "user", "lost", "x")]
+                              (2, 0, None, "same", "x"), (None, 0, "user", "lost", "x"), (1, None, "user", "last", "x")]
     rejected = start + [(1, 2, "assistant", "bad", "x"), (2, 0, "user", "same", "x"), (3, 0, "user", "q", "x")]
     turns = preference_turns(*(spark.createDataFrame(x, schema) for x in (chosen, rejected)))
     got = {r.conv_id: r for r in assemble(turns).collect()}
     assert got[1].prompt == "<|system|>\ns\n<|user|>\nq\n"
-    assert got[1].chosen == "<|assistant|>\ngood\n<|user|>\n\n"
+    assert got[1].chosen == "<|assistant|>\ngood\n<|user|>\n\n<|user|>\nlast\n"
     assert got[1].rejected == "<|assistant|>\nbad\n"
-    assert [(m.n_chars, m.trained) for m in got[1].chosen_mask] == [(19, True), (10, False)]
+    assert [(m.n_chars, m.trained) for m in got[1].chosen_mask] == [(19, True), (10, False), (14, False)]
     assert (got[2].prompt, got[2].chosen, got[2].rejected) == ("<|user|>\nsame\n", "", "")
     assert (got[3].prompt, got[3].chosen) == ("", "") and got[3].rejected
     assert preference_turns(*(spark.createDataFrame([], schema) for _ in range(2))).count() == 0
