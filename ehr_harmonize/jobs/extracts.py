@@ -9,11 +9,13 @@ numbered copy that the global row number needs anyway).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehr_harmonize.jobs._common import open_dataset, output_dir
-from ehr_harmonize.plans import clinical
+from ehr_harmonize.plans import clinical, events
 from ehr_harmonize.plans import cohort as cohort_plans
 from ehr_harmonize.plans.cohort import array_cohort
 from ehr_harmonize.session import materialize
@@ -54,6 +56,13 @@ def gp_clinical_extract(spark: SparkSession, root: str) -> DataFrame:
     return df
 
 
+def gp_drug(cdm: Mapping[str, DataFrame], path: str) -> DataFrame:
+    """The GP drug table of the cohort (drug records as dm+d codes), written as CSV to ``path``."""
+    df = materialize(clinical.gp_drugs(cdm, cohort_plans.cohort(cdm)))
+    write_csv(df, path)
+    return df
+
+
 def hesin_episodes(spark: SparkSession, root: str) -> DataFrame:
     """The hospital episode table, written as CSV."""
     cdm, members = open_dataset(spark, root)
@@ -110,3 +119,11 @@ def death_extract(spark: SparkSession, root: str) -> DataFrame:
         [F.col("eid"), F.col("ins_index"), F.col("death_date"),
          F.col("source").asc_nulls_first(), F.col("d_source").asc_nulls_first()])
     return numbered.select(*df.columns)
+
+
+def health_events(spark: SparkSession, root: str) -> DataFrame:
+    """All coded, dated health events of the cohort in one long table, written as CSV."""
+    cdm, members = open_dataset(spark, root)
+    df = materialize(events.health_events(cdm, members))
+    write_csv(df, output_dir(spark, root, "health_events"))
+    return df

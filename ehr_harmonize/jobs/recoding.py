@@ -44,6 +44,13 @@ def ctv3_candidates(spark: SparkSession, root: str) -> DataFrame:
     return recode.crosswalk_candidates(gp, xw)
 
 
+def ctv3_from_broader(spark: SparkSession, root: str) -> DataFrame:
+    """CTV3 codes for GP codes without a target, from the nearest broader concept that has one."""
+    cdm, members = open_dataset(spark, root)
+    return recode.codes_from_broader(clinical.gp_clinical(cdm, members), cdm["ctv3_crosswalk"], cdm["concept"],
+                                     cdm["concept_relationship"])
+
+
 def recode_gp_file(spark: SparkSession, path: str, crosswalk: DataFrame, out: str) -> DataFrame:
     """Recode a GP clinical CSV file (gzip-compressed or not), whoever it covers, and write it to ``out``.
 

@@ -68,6 +68,24 @@ def gp_clinical(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
         F.col("read_3"))
 
 
+def gp_drugs(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
+    """Every cohort drug record, once per dm+d code that its concept is mapped from.
+
+    A record without such a code stays, with NULL ``dmd_code``, and so does one whose concept has no name.
+    """
+    drugs = restrict_to_cohort(cdm["drug_exposure"], members)
+    mapping = vocabulary_map(cdm["concept_relationship"], cdm["concept"], vocabulary="dm+d", require_code=False)
+    coded = map_vocabulary(drugs, mapping, "drug_concept_id", how="left", code="dmd_code")
+    named = lookup_concept(coded, cdm["concept"], "drug_concept_id", {"drug_name": "concept_name"})
+    return named.select(
+        F.col("person_id").alias("eid"),
+        null_of("string").alias("data_provider"),
+        F.col("drug_exposure_start_date").alias("issue_date"),
+        null_of("string").alias("read_2"),
+        null_of("string").alias("bnf_code"),
+        "dmd_code", "drug_name", F.col("quantity").cast("int").alias("quantity"))
+
+
 def episode_rows(cdm: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
     """One unranked row per cohort visit: (eid, visit_occurrence_id, epistart, epiend, speldur)."""
     return restrict_to_cohort(cdm["visit_occurrence"], members).select(

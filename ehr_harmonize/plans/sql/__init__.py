@@ -1,10 +1,12 @@
 """Reference SQL (DuckDB dialect) stating what each query returns, over tables named as inputs.
 
 These are independent, plainly written statements of the queries, used to check the Spark plans.
+One that builds on others names them in braces.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -14,4 +16,5 @@ def available() -> list[str]:
 
 
 def load_sql(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z]\w+)\}", lambda other: load_sql(other[1]), text)

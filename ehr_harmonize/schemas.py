@@ -40,6 +40,8 @@ CONDITION_OCCURRENCE = _schema(
 PROCEDURE_OCCURRENCE = _schema(
     "procedure_occurrence_id long, person_id long, visit_occurrence_id long, "
     "procedure_concept_id long, procedure_date date")
+DRUG_EXPOSURE = _schema(
+    "person_id long, drug_concept_id long, drug_exposure_start_date date, quantity int")
 DEATH = _schema(
     "person_id long, death_date date, death_type_concept_id long, cause_concept_id long")
 DS_SURVEY = _schema(
@@ -63,6 +65,7 @@ INPUTS: dict[str, StructType] = {
     "visit_occurrence": VISIT_OCCURRENCE,
     "condition_occurrence": CONDITION_OCCURRENCE,
     "procedure_occurrence": PROCEDURE_OCCURRENCE,
+    "drug_exposure": DRUG_EXPOSURE,
     "death": DEATH,
     "ds_survey": DS_SURVEY,
     "concept": CONCEPT,

@@ -179,3 +179,19 @@ def test_ranked_tables_rank_their_stored_input(spark):
             assert "Scan ExistingRDD" in plan, name
     finally:
         spark.conf.set(key, before)
+
+
+def test_broader_concepts_with_a_cycle_and_a_tie(spark):
+    """Codes are made up: a lies below b and c, which lie below each other; d is alone."""
+    gp = spark.createDataFrame([(1, "a"), (2, "a"), (1, "d"), (1, "t1"), (1, None)], "eid long, read_3 string")
+    crosswalk = spark.createDataFrame([(1, "X1.", "t1"), (2, "x0.", "t2"), (3, "X9.", "far")],
+                                      "line_no long, ctv3_conceptid string, sct_conceptid string")
+    codes = ["a", "b", "c", "d", "t1", "t2", "far"]
+    concept = spark.createDataFrame([(i, c, "SNOMED") for i, c in enumerate(codes)],
+                                    "concept_id long, concept_code string, vocabulary_id string")
+    edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "b"), ("b", "t1"), ("c", "t2"), ("t1", "far"), ("d", "d")]
+    steps = spark.createDataFrame([(codes.index(x), codes.index(y), "Is a") for x, y in edges],
+                                  "concept_id_1 long, concept_id_2 long, relationship_id string")
+    got = recode.codes_from_broader(gp, crosswalk, concept, steps)
+    assert {tuple(r) for r in got.select("snomed_code", "n_rows", "distance", F.concat_ws(",", "ctv3_codes")).collect()} \
+        == {("a", 2, 2, "X1.,x0."), ("d", 1, None, "")}
