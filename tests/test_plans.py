@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import dataset
 from ehr_harmonize.jobs import reports
 from ehr_harmonize.jobs._common import open_dataset
+from ehr_harmonize.operators import reshape
 from ehr_harmonize.plans import clinical, recode, survey
 
 
@@ -195,3 +196,11 @@ def test_broader_concepts_with_a_cycle_and_a_tie(spark):
     got = recode.codes_from_broader(gp, crosswalk, concept, steps)
     assert {tuple(r) for r in got.select("snomed_code", "n_rows", "distance", F.concat_ws(",", "ctv3_codes")).collect()} \
         == {("a", 2, 2, "X1.,x0."), ("d", 1, None, "")}
+
+
+def test_min_data_deals_its_wide_rows_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 5)
+    cdm, members = open_dataset(spark, dataset("odd"))
+    tables = survey.SurveyTables.from_cdm(cdm)
+    wide = survey.min_data(tables)
+    assert wide.rdd.getNumPartitions() == -(-wide.count() // 5) > 1
