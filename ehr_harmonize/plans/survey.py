@@ -224,22 +224,19 @@ def coded_fields(coded: DataFrame, width: int | None = None) -> DataFrame:
     """Coded answers spread to ``eid, 20002-0.1 .. 20002-0.W`` by slot (no removal).
 
     One aggregation per respondent collects the values in slot order as a flat array, so each
-    wide column is a plain ``get``; when W is measured, the arrays are checkpointed first.
+    wide column is a plain ``get``; when W is measured, the arrays are checkpointed first and dealt
+    over enough tasks for the wide rows.
     """
     grouped = collect_by_index(coded, "eid", "slot", ["value"], "_answers").select(
         "eid", F.transform("_answers", lambda a: a["value"]).alias("answers"))
-    grouped = checkpoint_if(grouped, width is None)
-    width = width or max_width(grouped.select(F.size("answers").alias("n")), "n")
+    if width is None:
+        grouped = materialize(grouped)
+        width = max_width(grouped.select(F.size("answers").alias("n")), "n")
+        grouped = deal_rows(grouped)
     return grouped.selectExpr(width_guard("eid", "answers", width),
                               *array_fields("answers", None, fld.ILLNESS_CODE, width))
 
 
-def checkpoint_if(df: DataFrame, needed: bool) -> DataFrame:
-    """Materialise ``df`` once when its widths must be measured before it is spread, so the
-    pipeline behind it is not run twice."""
-    return materialize(df) if needed else df
-
-
 def respondent_blocks(tables: SurveyTables) -> DataFrame:
     """One row per respondent from a single aggregation over the coded answers.
 

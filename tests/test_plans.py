@@ -212,3 +212,11 @@ def test_min_data_with_person_deals_its_wide_rows_over_tasks(spark, monkeypatch)
     tables = survey.SurveyTables.from_cdm(cdm)
     wide = survey.min_data_with_person(tables, clinical.person_table(cdm, members))
     assert wide.rdd.getNumPartitions() == -(-wide.count() // 5) > 1
+
+
+def test_coded_fields_deals_its_wide_rows_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 5)
+    cdm, members = open_dataset(spark, dataset("odd"))
+    tables = survey.SurveyTables.from_cdm(cdm)
+    wide = survey.coded_fields(tables.coded)
+    assert wide.rdd.getNumPartitions() == -(-wide.count() // 5) > 1
