@@ -6,9 +6,10 @@ import os
 import tempfile
 
 from conftest import dataset
-from ehr_harmonize.jobs import extracts, recoding, survey
+from ehr_harmonize.jobs import extracts, recoding, releases, survey
 from ehr_harmonize.jobs.releases import compare_releases, full_release
 from ehr_harmonize.plans.releases import table_diff
+from ehr_harmonize.session import materialize
 
 DIAGNOSES = ["hesin_diag_cancer", "hesin_diag_non_cancer"]
 
@@ -45,3 +46,11 @@ def test_repeated_rows_count_and_null_equals_null(spark):
     old = spark.createDataFrame([(1, 1, "a"), (1, 2, "a"), (1, 3, None), (2, 1, "b"), (3, 1, "c")], schema)
     new = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (2, 1, "b"), (2, 2, "b"), (2, 3, "B"), (3, 9, "c")], schema)
     assert sorted(map(tuple, table_diff(old, new).collect())) == [(1, 0, 1), (2, 2, 0)]
+
+
+def test_release_stores_no_table_with_a_column_per_answer(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(releases, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    whole = counts(full_release(spark, dataset("sf0.001"), tempfile.mkdtemp(prefix="ehr-release-")))
+    assert whole["min_data"][0] == whole["survey_coded_fields"][0] > 0
+    assert stored and not [columns for columns in stored if "20002-0.1" in columns]
