@@ -107,3 +107,15 @@ def test_first_reports_do_not_depend_on_copies_or_case(spark, copies):
     got = onset.first_occurrences(onset.disease_reports(cdm, cohort(cdm), cancers)).collect()
     assert sorted(map(tuple, got)) == [(1, "C50", first, ["death", "record"], 2), (1, "D05", None, [], 0),
                                        (1, "E11", None, [], 0)]
+
+
+def test_only_filled_cells_of_a_wide_file_are_coded(spark):
+    fields = [f"20002-0.{k}" for k in range(1, 301)]
+    # Made-up lines: one term far to the right, and a line without any.
+    lines = spark.createDataFrame([(1, *[None] * 299, "Kind 3"), (2, *[None] * 300)],
+                                  "eid long, " + ", ".join(f"`{f}` string" for f in fields))
+    terms = survey.dictionary_terms(frame(spark, "dc6_coding", LINES))
+    coded = survey_terms.code_lines(lines, fields, terms, terms.limit(0))
+    assert sorted(map(tuple, coded.collect())) == [(1, {299: "c3"}), (2, None)]
+    wide = {r.eid: r for r in survey_terms.spread_codes(coded, fields, lines.columns).collect()}
+    assert tuple(wide[1]) == (1, *[None] * 299, "c3") and tuple(wide[2]) == (2, *[None] * 300)
