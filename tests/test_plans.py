@@ -220,3 +220,14 @@ def test_coded_fields_deals_its_wide_rows_over_tasks(spark, monkeypatch):
     tables = survey.SurveyTables.from_cdm(cdm)
     wide = survey.coded_fields(tables.coded)
     assert wide.rdd.getNumPartitions() == -(-wide.count() // 5) > 1
+
+
+def test_unmapped_persons_are_joined_to_the_rows(spark):
+    """All rows of persons without a mapped code; the few persons, not all others, are looked up."""
+    schema = "eid long, data_provider string, event_date date, read_2 string, read_3 string"
+    gp = spark.createDataFrame([(e, None, None, None, c) for e, c in (
+        (1, "a"), (1, "x"), (2, "x"), (2, "x"), (3, None), (None, "a"))], schema)
+    crosswalk = spark.createDataFrame([("a",), ("a",), ("b",)], "sct_conceptid string")
+    got = recode.unmapped_persons(gp, crosswalk)
+    assert sorted(((r.eid, r.read_3) for r in got.collect()), key=str) == [(2, "x"), (2, "x"), (3, None), (None, "a")]
+    assert "LeftAnti" not in got._jdf.queryExecution().optimizedPlan().toString()
