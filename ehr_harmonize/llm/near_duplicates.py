@@ -12,12 +12,13 @@ others both are equal. Registers of such sketches agree with just the similarity
 judged by.
 
 Documents that agree in all registers of a band meet in a bucket. No bucket is expanded into all
-its pairs: members are first compared with a few of the most central documents in it, those that meet
-the most others. In a large group of copies these are the originals, which link the rest. Buckets
+its pairs: members are first compared with the most central document in it, the one that meets
+the most others. In a large group of copies this is the original, which links the rest. Buckets
 whose members are still in different groups go on for as many rounds as it takes, so every pair that
-meets in a bucket is compared or already in one group. Most texts in a crowded bucket resemble each other,
-but not enough. A second, longer sketch of one bit per register tells them apart within the join, so only
-pairs close to the threshold or above it are ever put together with their shingles.
+meets in a bucket is compared or already in one group. Two documents that meet in several buckets are
+compared in one of them only. Most texts in a crowded bucket resemble each other, but not enough. A
+second, longer sketch of one bit per register tells them apart within the join, so only pairs close to
+the threshold or above it are ever put together with their shingles.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from ehr_harmonize.session import store
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 PIVOTS, GROWTH = 1, 8
+# Members that one is compared with on average, up to which a round compares all that are left.
+FEW = 1000
 # A second sketch of 1024 registers, of which one bit each is kept.
 SIGNS = [f"signs_{i}" for i in range(16)]
 
@@ -167,13 +170,15 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _members(sketches: DataFrame) -> DataFrame:
-    """Every bucket of several different texts, a row per member, and how many others it meets."""
+    """Every bucket of several different texts, a row per member, with all buckets that this one is in
+    and how many others it meets there.
+    """
     nodes = sketches.filter(F.size("bands") > 0).groupBy("node").agg(F.first("bands").alias("bands"))
     buckets = store(nodes.select("node", F.explode("bands").alias("bucket")))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = store(buckets.join(shared, "bucket"))
-    met = members.groupBy("node").agg(F.sum("n").alias("met"))
-    return members.join(met, "node").select("bucket", "node", "met")
+    met = members.groupBy("node").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets"))
+    return members.join(met, "node").select("bucket", "node", "met", "buckets")
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -201,8 +206,8 @@ def _components(texts: DataFrame, sketches: DataFrame, threshold: float) -> Data
 
     A round compares some pivots of each bucket with all members in other components. After that a
     pivot has nothing left to be compared with there and leaves the bucket. Each round takes eight times
-    as many pivots as the last, so the number of rounds grows with the logarithm of the largest bucket,
-    and the smallest components provide them first.
+    as many pivots as the last, and the smallest components provide them first. Once few comparisons are
+    left for each member, one round makes them all.
     """
     members = store(_members(sketches))
     signs = ", ".join(f"{s} long" for s in SIGNS)
@@ -215,26 +220,38 @@ def _components(texts: DataFrame, sketches: DataFrame, threshold: float) -> Data
     set_b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     links = components = None
     members = members.withColumns({"component": F.col("node"), "n": F.lit(1).cast("long")})
-    n_pivots = PIVOTS
+    n_pivots, last = PIVOTS, False
+    traits = ["buckets", *SIGNS]
     while True:
-        salt = F.pmod(F.xxhash64("node", "bucket"), F.lit(n_pivots))
-        top = F.max(F.struct(-F.col("n"), "met", "node", "component", *SIGNS)).alias("top")
-        pivots = store(members.groupBy("bucket", salt.alias("salt")).agg(top).select(
-            "bucket", F.col("top.node").alias("pivot"), F.col("top.component").alias("other"),
-            *[F.col(f"top.{s}").alias(f"pivot_{s}") for s in SIGNS]))
-        pairs = (members.join(pivots, "bucket").filter("component != other").filter(_may_be_near(threshold))
-                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-                 .distinct())
-        found = store(pairs.join(set_a, "a").join(set_b, "b")
+        if last:
+            pivots = members.select("bucket", F.col("node").alias("pivot"), F.col("component").alias("other"),
+                                    *[F.col(t).alias(f"pivot_{t}") for t in traits])
+        else:
+            salt = F.pmod(F.xxhash64("node", "bucket"), F.lit(n_pivots))
+            top = F.max(F.struct(-F.col("n"), "met", "node", "component", *traits)).alias("top")
+            pivots = store(members.groupBy("bucket", salt.alias("salt")).agg(top).select(
+                "bucket", F.col("top.node").alias("pivot"), F.col("top.component").alias("other"),
+                *[F.col(f"top.{t}").alias(f"pivot_{t}") for t in traits]))
+        once = F.array_min(F.array_intersect("buckets", "pivot_buckets")) == F.col("bucket")
+        pairs = (members.join(pivots, "bucket").filter("component != other")
+                 .filter("node < pivot" if last else "true").filter(_may_be_near(threshold)).filter(once)
+                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")))
+        # Two pivots of one bucket meet twice.
+        found = store((pairs if last else pairs.distinct()).join(set_a, "a").join(set_b, "b")
                       .mapInArrow(_similar(threshold), "a long, b long"))
         if components is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected(links)
+        if last:
+            return components
         done = pivots.select("bucket", F.col("pivot").alias("node"))
         members = members.drop("component", "n").join(done, ["bucket", "node"], "left_anti")
         members = store(_unsettled(members, components))
-        if members.isEmpty():
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+        left = sizes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+        if left is None:
             return components
+        last = left <= FEW
         n_pivots *= GROWTH
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 import llm_rows
 import pytest
 
+from ehr_harmonize.llm import near_duplicates as near_duplicates_module
 from ehr_harmonize.llm.exact_duplicates import exact_duplicates
 from ehr_harmonize.llm.line_dedup import drop_common_lines
 from ehr_harmonize.llm.near_duplicates import connected, drop_near_duplicates, near_duplicates
@@ -96,6 +97,23 @@ def test_texts_around_a_crowd_of_near_copies_keep_their_own_links(spark, with_or
     assert Counter((r.doc_id, r.group_id, r.group_size) for r in got) == expected
 
 
+def test_texts_that_just_miss_a_crowd_are_compared_in_one_more_round(spark, monkeypatch):
+    """They stay in the crowd's buckets after the first round, and no two of them are linked."""
+    draw = random.Random(6)
+    rows = []
+    for i in range(300):
+        changed = [f"w{at}" for at in range(150)]
+        for at in range(draw.randrange(20), 150, 30 if i % 2 else 150):
+            changed[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(changed)))
+    rounds = []
+    settle = near_duplicates_module._unsettled
+    monkeypatch.setattr(near_duplicates_module, "_unsettled", lambda *a: rounds.append(1) or settle(*a))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.group_id, r.group_size) for r in got) == _near_groups(rows)[0]
+    assert len(rounds) == 1
+
+
 def test_rows_without_words_are_nobodys_copies(spark):
     rows = [(None, None)] * 3 + [(None, "")] * 2 + [(1, " \n")] * 2 + [(2, "one two")] * 2
     left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
