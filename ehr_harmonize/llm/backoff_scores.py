@@ -1,9 +1,10 @@
 """How usual each document's wording is, by a stupid-backoff model of word sequences.
 
 The model's counts come from all documents, less the one being scored. The count tables are
-partitioned by the n-gram's hash. Documents are dealt into blocks of bounded size; a block asks each
-partition for its different n-grams at once, with its own counts, and gets the totals back in the
-same order. A word pair that is everywhere thus costs one entry for each block.
+partitioned by the n-gram's hash, and documents are dealt into blocks of bounded size that ask each
+partition for their different n-grams at once. Most n-grams stand in one block only, whose own count
+is then the total. So blocks first name theirs by a few bits of the hash, and send the rest of the
+hash and their counts only for those that another block may hold too.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from ehr_harmonize.session import store
 
 # Text in a block, and in a partition of the count tables, in bytes.
 BLOCK_BYTES = 32 << 20  # divided by the order, since each order has n-grams of its own
+# Bits that name an n-gram within a partition: some ten times as many names as n-grams. With the
+# hash's lower half they tell n-grams apart.
+_MARK_BITS = 25
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -48,58 +52,132 @@ def _block_counts(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], np.diff(np.append(first, len(hashes)))
 
 
-def _pack(hashes: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    """Sorted hashes in halves, since the upper ones compress well."""
-    return {"high": (hashes >> np.uint64(32)).astype(np.uint32).tobytes(),
-            "low": hashes.astype(np.uint32).tobytes(),
-            "counts": counts.astype(np.uint32).tobytes()}
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress the lowest bytes of all numbers, then the next ones: high bytes are mostly equal."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def _ask(partitions: int, order: int):
-    """One row for each partition of the count tables that a block needs."""
-    step = (1 << 64) // partitions + 1
+def _unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    data = pa.decompress(packed, size * width, "zstd", asbytes=True)
+    return np.frombuffer(data, np.uint8).reshape(width, size).T.copy().view(kind).ravel()
+
+
+def _flags(packed: bytes, size: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=size).astype(bool)
+
+
+def _by(table: pa.Table, column: str) -> list[dict]:
+    return table.sort_by(column).to_pylist()
+
+
+def _cuts(hashes: np.ndarray, partitions: int) -> list[tuple[int, int]]:
+    """Where each partition's share of the sorted hashes begins and ends."""
+    borders = np.array([i * ((1 << 64) // partitions) for i in range(partitions)], np.uint64)
+    cuts = np.append(np.searchsorted(hashes, borders), len(hashes)).tolist()
+    return list(zip(cuts, cuts[1:]))
+
+
+_MARKS = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("size", pa.int64()), ("marks", pa.binary())])
+_SHARED = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("shared", pa.binary())])
+_COUNTS = pa.schema([*_SHARED, ("low", pa.binary()), ("counts", pa.binary())])
+_OTHERS = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("size", pa.int64()), ("others", pa.binary())])
+
+
+def _name(partitions: int, order: int):
+    """Tell each partition the marks of a block's n-grams, as steps from one to the next."""
+    shift = np.uint64(64 - _MARK_BITS - (partitions.bit_length() - 1))
 
     def run(table: pa.Table) -> pa.Table:
-        hashes, counts = _block_counts(table, order)
-        borders = np.array([i * step for i in range(partitions)], np.uint64)
-        cuts = np.append(np.searchsorted(hashes, borders), len(hashes)).tolist()
-        block = table.column("block")[0].as_py()
-        rows = [{"block": block, "part": part, **_pack(hashes[a:b], counts[a:b])}
-                for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        return pa.Table.from_pylist(rows, pa.schema([
-            ("block", pa.int64()), ("part", pa.int64()), ("high", pa.binary()),
-            ("low", pa.binary()), ("counts", pa.binary())]))
+        hashes, _ = _block_counts(table, order)
+        block, rows = table.column("block")[0].as_py(), []
+        for part, (a, b) in enumerate(_cuts(hashes, partitions)):
+            if b > a:
+                marks = (hashes[a:b] >> shift) & np.uint64((1 << _MARK_BITS) - 1)
+                steps = np.diff(marks, prepend=np.uint64(0)).astype(np.uint32)
+                rows.append({"block": block, "part": part, "size": b - a, "marks": _pack(steps)})
+        return pa.Table.from_pylist(rows, _MARKS)
 
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Add up one partition's counts over all blocks and tell each block its totals."""
-    def joined(name: str) -> np.ndarray:
-        return np.concatenate([np.frombuffer(v.as_buffer(), np.uint32) for v in table.column(name)])
+def _marks(row: dict) -> np.ndarray:
+    return np.cumsum(_unpack(row["marks"], row["size"], np.uint32), dtype=np.int64)
 
-    hashes = joined("high").astype(np.uint64) << np.uint64(32) | joined("low")
-    order = np.argsort(hashes, kind="stable")
-    group = np.empty(len(hashes), np.int64)
+
+def _share(table: pa.Table) -> pa.Table:
+    """Tell each block which of its marks another block has too."""
+    once, twice = np.zeros(1 << _MARK_BITS, bool), np.zeros(1 << _MARK_BITS, bool)
+    named = table.to_pylist()
+    for row in named:
+        marks = _marks(row)
+        twice[marks] |= once[marks]
+        once[marks] = True
+    return pa.Table.from_pylist([{"block": row["block"], "part": row["part"],
+                                  "shared": np.packbits(twice[_marks(row)]).tobytes()} for row in named], _SHARED)
+
+
+def _count(partitions: int, order: int):
+    """Send the rest of the hash and the block's count for n-grams that others may hold too."""
+    def run(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        hashes, counts = _block_counts(texts, order)
+        cuts, rows = _cuts(hashes, partitions), []
+        for row in shared.to_pylist():
+            a, b = cuts[row["part"]]
+            asked = _flags(row["shared"], b - a)
+            rows.append(row | {"low": hashes[a:b][asked].astype(np.uint32).tobytes(),
+                               "counts": _pack(counts[a:b][asked].astype(np.uint32))})
+        return pa.Table.from_pylist(rows, _COUNTS)
+
+    return run
+
+
+def _total(named: pa.Table, counted: pa.Table) -> pa.Table:
+    """Add up one partition's counts and tell each block how often the others hold its n-grams."""
+    named, counted = _by(named, "block"), _by(counted, "block")
+    asked = [_flags(c["shared"], n["size"]) for n, c in zip(named, counted)]
+    low = [np.frombuffer(c["low"], np.uint32) for c in counted]
+    hashes = np.concatenate([_marks(n)[a].astype(np.uint64) << np.uint64(32) | rest
+                             for n, a, rest in zip(named, asked, low)])
+    counts = np.concatenate([_unpack(c["counts"], len(rest), np.uint32) for c, rest in zip(counted, low)])
+    order = np.argsort(hashes)
     ordered = hashes[order]
-    group[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
-    totals = np.bincount(group, joined("counts"))[group].astype(np.int64)
-    sizes = [len(v.as_buffer()) // 4 for v in table.column("low")]
-    ends = np.cumsum(sizes)
-    packed = [totals[e - s: e].tobytes() for s, e in zip(sizes, ends)]
-    return pa.table({"block": table.column("block"), "part": table.column("part"),
-                     "totals": pa.array(packed, pa.binary())})
+    group = np.empty(len(hashes), np.int64)
+    group[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1])[: len(hashes)])
+    others = np.bincount(group, counts)[group].astype(np.int64) - counts
+    rows = []
+    for n, a, part in zip(named, asked, np.split(others, np.cumsum([len(rest) for rest in low])[:-1])):
+        everywhere = np.zeros(n["size"], np.int64)
+        everywhere[a] = part
+        rows.append({"block": n["block"], "part": n["part"], "size": n["size"], "others": _pack(everywhere)})
+    return pa.Table.from_pylist(rows, _OTHERS)
+
+
+def _finder(hashes: np.ndarray):
+    """A function that gives the places of values among sorted hashes that hold them all."""
+    shift = np.uint64(64 - max(len(hashes).bit_length(), 1))
+    ends = np.cumsum(np.bincount((hashes >> shift).astype(np.int64), minlength=1 << (64 - int(shift))))
+    starts = np.append(0, ends[:-1]).astype(np.int32)
+
+    def find(values: np.ndarray) -> np.ndarray:
+        places = starts[values >> shift]
+        missed = np.flatnonzero(hashes[places] != values)
+        while len(missed):
+            places[missed] += 1
+            missed = missed[hashes[places[missed]] != values[missed]]
+        return places
+
+    return find
 
 
 def _score(backoff: float, order: int):
     """Sum the logarithms for each document, all but those of the corpus size."""
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         out = {"key": [], "n_words": [], "log_count": [], "n_backed_off": []}
-        hashes, _ = _block_counts(texts, order)
-        parts = np.argsort(np.asarray(answers.column("part")))
-        packed = answers.column("totals").to_pylist()
-        totals = np.concatenate([np.frombuffer(packed[i], np.int64) for i in parts]
-                                or [np.zeros(0, np.int64)])
+        hashes, counts = _block_counts(texts, order)
+        totals = counts + np.concatenate([np.zeros(0, np.int64)] + [
+            _unpack(row["others"], row["size"], np.int64) for row in _by(answers, "part")])
+        find = _finder(hashes)
         for piece in _text.pieces(iter(texts.to_batches()), "text"):
             grams, before, offsets = _ngrams(piece.column("text"), order)
             sizes = np.diff(offsets)
@@ -107,14 +185,16 @@ def _score(backoff: float, order: int):
 
             def others(grams: np.ndarray) -> np.ndarray:
                 """How often other documents hold each n-gram."""
-                place = np.searchsorted(hashes, grams)
-                key = rows * len(hashes) + place
-                by_key = np.argsort(key, kind="stable")
-                first = np.flatnonzero(np.append(True, np.diff(key[by_key]) != 0)[: len(key)])
-                own = np.empty(len(key), np.int64)
-                own[by_key] = np.repeat(np.diff(np.append(first, len(key))),
-                                       np.diff(np.append(first, len(key))))
-                return totals[np.minimum(place, len(totals) - 1)] - own
+                place = find(grams)
+                own = np.ones(len(place), np.int64)
+                again = np.flatnonzero(counts[place] > 1)
+                key = rows[again] * len(hashes) + place[again]
+                by_key = np.argsort(key)
+                ordered = key[by_key]
+                first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(key)])
+                runs = np.diff(np.append(first, len(key)))
+                own[again[by_key]] = np.repeat(runs, runs)
+                return totals[place] - own
 
             if len(before):
                 shorter = others(grams[0])
@@ -160,10 +240,15 @@ def backoff_scores(documents: DataFrame, key: str = "doc_id", text: str = "text"
     texts = documents.select(F.col(key).alias("key"), whole.alias("text"),
                              F.pmod(F.xxhash64(F.col(key), whole), F.lit(blocks)).alias("block"))
     kind = dict(texts.dtypes)["key"]
-    answers = (texts.groupBy("block").applyInArrow(
-        _ask(blocks, order), "block long, part long, high binary, low binary, counts binary")
-        .groupBy("part").applyInArrow(_answer, "block long, part long, totals binary"))
-    scored = store(texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    partitions = 1 << (blocks - 1).bit_length()
+    by_block = texts.groupBy("block")
+    named = by_block.applyInArrow(_name(partitions, order), "block long, part long, size long, marks binary")
+    shared = named.groupBy("part").applyInArrow(_share, "block long, part long, shared binary")
+    counted = by_block.cogroup(shared.groupBy("block")).applyInArrow(
+        _count(partitions, order), "block long, part long, shared binary, low binary, counts binary")
+    answers = named.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(
+        _total, "block long, part long, size long, others binary")
+    scored = store(by_block.cogroup(answers.groupBy("block")).applyInArrow(
         _score(backoff, order), f"key {kind}, n_words long, log_count double, n_backed_off long"))
     n = scored.agg(F.sum("n_words")).first()[0] or 0
     rest = F.greatest(F.lit(n) - F.col("n_words"), F.lit(1))

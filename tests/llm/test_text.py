@@ -9,9 +9,10 @@ from collections import Counter
 
 import llm_rows
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ehr_harmonize.llm import bpe
+from ehr_harmonize.llm import backoff_scores as wording, bpe
 from ehr_harmonize.llm.backoff_scores import backoff_scores
 from ehr_harmonize.llm.decontamination import find_benchmark_passages
 from ehr_harmonize.llm.preference_chat import assemble, preference_pairs, preference_turns
@@ -129,6 +130,28 @@ def test_wording_scores(spark, order):
     assert backoff_scores(llm_rows.empty(spark)).count() == 0
 
 
+def test_wording_scores_do_not_depend_on_the_blocks(spark, monkeypatch):
+    df = llm_rows.documents(spark)
+
+    def scores():
+        return sorted((r.doc_id or -1, r.n_words, round(r.log_score, 6)) for r in backoff_scores(df).collect())
+
+    whole = scores()
+    monkeypatch.setattr(wording, "BLOCK_BYTES", 1 << 17)
+    assert scores() == whole
+
+
+def test_blocks_exchange_few_bytes_for_sequences_of_their_own():
+    """Most word sequences stand in one block only; their whole hashes and counts stay there."""
+    blocks = [pa.table({"block": [i], "text": [llm_rows.words(70 + i, 40_000)]}) for i in range(2)]
+    named = [wording._name(1, 3)(b) for b in blocks]
+    shared = wording._share(pa.concat_tables(named))
+    counted = [wording._count(1, 3)(b, shared.slice(i, 1)) for i, b in enumerate(blocks)]
+    totals = wording._total(pa.concat_tables(named), pa.concat_tables(counted))
+    sequences = sum(len(wording._block_counts(b, 3)[0]) for b in blocks)
+    assert sum(t.nbytes for t in [*named, shared, *counted, totals]) < 3 * sequences
+
+
 def test_usual_pairs_in_an_unusual_order_score_lower(spark):
     texts = ["a b c", "a b c", "x b d", "x b d", "a b c", "a b d"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
