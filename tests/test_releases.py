@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import dataset
+from conftest import assert_same_rows, dataset, rows_of
+from fixtures import CONCEPTS, D, MAPPED_FROM, VISITS, cdm_of
 from ehr_harmonize.jobs import extracts, recoding, releases, survey
+from ehr_harmonize.jobs._common import open_dataset
 from ehr_harmonize.jobs.releases import compare_releases, full_release
+from ehr_harmonize.jobs.reports import extract_tables
+from ehr_harmonize.plans import clinical
+from ehr_harmonize.plans.cohort import array_cohort, cohort
 from ehr_harmonize.plans.releases import table_diff
 from ehr_harmonize.session import materialize
 
@@ -54,3 +59,44 @@ def test_release_stores_no_table_with_a_column_per_answer(spark, monkeypatch):
     whole = counts(full_release(spark, dataset("sf0.001"), tempfile.mkdtemp(prefix="ehr-release-")))
     assert whole["min_data"][0] == whole["survey_coded_fields"][0] > 0
     assert stored and not [columns for columns in stored if "20002-0.1" in columns]
+
+
+def readers_of(table: str, tables: dict) -> set[str]:
+    """Names of the tables whose plans scan the record table ``table``."""
+    return {name for name, df in tables.items() if any(f"/{table}.parquet" in f for f in df.inputFiles())}
+
+
+def test_extraction_selects_the_cohort_once(spark):
+    cdm, members = open_dataset(spark, dataset("sf0.001"))
+    tables = extract_tables(cdm, members, array_cohort(cdm, members))
+    # Only the death table has a cohort of its own.
+    assert readers_of("cb_search_person", tables) == {"death_extract"}
+
+
+def test_extracted_tables_equal_those_made_alone(spark):
+    """Also with repeated rows, NULL ids and dates, and records of persons outside the cohort."""
+    cdm = cdm_of(
+        spark,
+        person=[(1, 2, 2, 5, 1950, 38003564, 8527)] * 2 + [(2, 2, 2, 5, 1950, 38003564, 8527),
+                                                          (None, 2, 2, 5, 1950, 38003564, 8527)],
+        cb_search_person=[(1, 1, 1), (1, 1, 1), (2, 0, 1), (None, 1, 1)],
+        concept=CONCEPTS, concept_relationship=MAPPED_FROM,
+        visit_occurrence=VISITS + VISITS[:1] + [(13, 2, D(2020, 1, 1), D(2020, 1, 3)), (14, None, D(2020, 1, 1), None),
+                                                (None, 1, D(2020, 5, 1), D(2020, 5, 2)), (15, 1, None, None)],
+        condition_occurrence=[(i, person, visit, concept, D(2020, 1, 2)) for i, (person, concept, visit) in enumerate(
+            [(1, 100, 10), (1, 100, 10), (1, 102, 12), (1, 101, None), (1, None, 10), (2, 100, 13), (None, 100, 14)])],
+        procedure_occurrence=[(i, person, visit, concept, D(2020, 1, 2)) for i, (person, concept, visit) in enumerate(
+            [(1, 400, 10), (1, 400, 10), (1, 401, 10), (1, None, 11), (2, 400, 13), (None, 400, 14)])])
+    members = cohort(cdm)
+    tables = extract_tables(cdm, members, array_cohort(cdm, members))
+    alone = {
+        "person_extract": clinical.person_table(cdm, members),
+        "gp_clinical_extract": clinical.gp_clinical(cdm, members),
+        "hesin_episodes": clinical.hesin(cdm, members),
+        "hesin_diag_cancer": clinical.hesin_diag(cdm, members, "cancer"),
+        "hesin_diag_non_cancer": clinical.hesin_diag(cdm, members, "non_cancer"),
+        "hesin_oper": clinical.hesin_oper(cdm, members),
+    }
+    for name, table in alone.items():
+        assert_same_rows(tables[name], rows_of(table.collect()))
+    assert tables["hesin_episodes"].count() == 6 and tables["hesin_oper"].count() == 6
