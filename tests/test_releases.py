@@ -66,11 +66,12 @@ def readers_of(table: str, tables: dict) -> set[str]:
     return {name for name, df in tables.items() if any(f"/{table}.parquet" in f for f in df.inputFiles())}
 
 
-def test_extraction_selects_the_cohort_once(spark):
+def test_extraction_selects_the_cohort_and_its_visits_once(spark):
     cdm, members = open_dataset(spark, dataset("sf0.001"))
     tables = extract_tables(cdm, members, array_cohort(cdm, members))
     # Only the death table has a cohort of its own.
     assert readers_of("cb_search_person", tables) == {"death_extract"}
+    assert not readers_of("visit_occurrence", tables)
 
 
 def test_extracted_tables_equal_those_made_alone(spark):
