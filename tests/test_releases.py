@@ -74,6 +74,15 @@ def test_extraction_selects_the_cohort_and_its_visits_once(spark):
     assert not readers_of("visit_occurrence", tables)
 
 
+def test_extraction_sends_the_code_maps_to_the_conditions(spark):
+    """Stored maps have a known size; the conditions need not be shuffled by concept to meet them."""
+    cdm, members = open_dataset(spark, dataset("sf0.001"))
+    tables = extract_tables(cdm, members, array_cohort(cdm, members))
+    assert readers_of("concept_relationship", tables) == {"death_extract"}
+    plan = tables["gp_clinical_extract"]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [condition_concept_id" in plan and "hashpartitioning(condition_concept_id" not in plan
+
+
 def test_extracted_tables_equal_those_made_alone(spark):
     """Also with repeated rows, NULL ids and dates, and records of persons outside the cohort."""
     cdm = cdm_of(
