@@ -12,7 +12,6 @@ from ehr_harmonize.jobs._common import open_dataset, output_dir
 from ehr_harmonize.jobs.reports import extract_tables
 from ehr_harmonize.operators.ordinals import assign_batches
 from ehr_harmonize.plans import clinical, reports
-from ehr_harmonize.plans.cohort import array_cohort
 from ehr_harmonize.sources.files import read_csv
 from ehr_harmonize.sources.sinks import (
     export_batches, export_snapshot, first_batch, write_csv, write_csv_numbered,
@@ -33,7 +32,7 @@ def extract_release(spark: SparkSession, root: str, run_date: dt.date | None = N
     """
     cdm, members = open_dataset(spark, root)
     release_root = release_root or output_dir(spark, root, "releases")
-    tables = extract_tables(cdm, members, array_cohort(cdm, members))
+    tables = extract_tables(cdm, members)
     written = {}
     for name, df in tables.items():
         path = export_snapshot(df, release_root, name, run_date)

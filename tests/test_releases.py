@@ -74,6 +74,14 @@ def test_extraction_selects_the_cohort_and_its_visits_once(spark):
     assert not readers_of("visit_occurrence", tables)
 
 
+def test_death_cohort_is_taken_from_the_stored_members(spark):
+    cdm, members = open_dataset(spark, dataset("sf0.001"))
+    tables = extract_tables(cdm, members)
+    assert readers_of("person", tables) == {"person_extract"}
+    assert_same_rows(tables["death_extract"],
+                     rows_of(clinical.death_table(cdm, array_cohort(cdm, members)).collect()))
+
+
 def test_extraction_sends_the_code_maps_to_the_conditions(spark):
     """Stored maps have a known size; the conditions need not be shuffled by concept to meet them."""
     cdm, members = open_dataset(spark, dataset("sf0.001"))
